@@ -1,0 +1,29 @@
+"""Joins against a dimension-sized side whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor. Callers project the
+# small side to the join key and the few columns they need first, so this bounds the
+# broadcast to a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def proven_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows. Counts at most
+    ``max_rows + 1`` rows, so a large input stops the check early."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``: a broadcast hash join when ``small`` is proven to
+    fit, otherwise the regular shuffle join, so the result is the same either way."""
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") \
+            and proven_small(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
