@@ -22,11 +22,12 @@ def null_profile(df: DataFrame) -> DataFrame:
     null_pct = 100 * null_count / row_count (NULL when there are no rows).
     Empty or blank text and NaN are values, not NULLs."""
     names = df.columns
-    counts = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(names)]
+    # count(c) counts non-NULL values; it is the cheapest aggregate per column.
+    counts = [F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(names)]
     stats = df.agg(F.count(F.lit(1)).alias("row_count"), *counts)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                 F.col(f"c{i}").alias("null_count"))
+                 (F.col("row_count") - F.col(f"c{i}")).alias("null_count"))
         for i, c in enumerate(names)
     ])
     return (stats.select("row_count", F.inline(entries))
