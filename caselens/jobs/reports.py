@@ -80,6 +80,13 @@ def severity_by_vaccination_status(spark: SparkSession, data_dir: str) -> DataFr
     return R.severity_by(cases, F.col("vacina_cov"), "vacina_cov")
 
 
+def severity_by_age_band_and_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases, ICU and death rates of COVID-19 cases per age band and vaccination flag,
+    so that vaccinated and unvaccinated cases are compared within the same ages."""
+    cols = ("classi_fin", "nu_idade_n", "tp_idade", "uti", "evolucao", "vacina_cov")
+    return R.severity_by_age_band_and_vaccination(_cases(spark, data_dir, cols))
+
+
 def weekly_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """COVID-19 cases per week of symptom onset (Monday start; unreadable onset: NULL)."""
     return R.weekly_severity(_cases(spark, data_dir, (*SEVERITY_COLUMNS, "dt_sin_pri")))
@@ -272,6 +279,12 @@ SEVERITY_BY_VACCINATION_STATUS_SQL = (
     f"SELECT {S.flag('vacina_cov')} AS vacina_cov, {_rates()} "
     f"FROM ({S.hospitalised((*SEVERITY_COLUMNS, 'vacina_cov'))}) WHERE classi_fin = '5' GROUP BY 1")
 
+SEVERITY_BY_AGE_BAND_AND_VACCINATION_SQL = (
+    f"SELECT {_band(S.read_int('nu_idade_n'), S.strip('tp_idade'))} AS grupo_risco, "
+    f"{S.flag('vacina_cov')} AS vacina_cov, {_rates()} "
+    f"FROM ({S.hospitalised(('classi_fin', 'nu_idade_n', 'tp_idade', 'uti', 'evolucao', 'vacina_cov'))}) "
+    f"WHERE classi_fin = '5' GROUP BY 1, 2")
+
 _ONSET = S.read_date("dt_sin_pri")
 WEEKLY_SEVERITY_SQL = (
     f"SELECT CAST(date_trunc('week', {_ONSET}) AS DATE) AS week_start, {_rates()} "

@@ -77,6 +77,12 @@ def severity_by_municipality_age_band(cases: DataFrame) -> DataFrame:
                     icu(), died(), SEVERITY)
 
 
+def severity_by_age_band_and_vaccination(cases: DataFrame) -> DataFrame:
+    """COVID-19 cases per age band and COVID-19 vaccination flag (NULL: unknown)."""
+    return severity(covid_cases(cases), [risk_group().alias("grupo_risco"), F.col("vacina_cov")],
+                    icu(), died(), SEVERITY)
+
+
 def weekly_severity(cases: DataFrame) -> DataFrame:
     return severity(covid_cases(cases), [week_start("dt_sin_pri").alias("week_start")],
                     icu(), died(), SEVERITY)

@@ -37,6 +37,7 @@ PAIRS = [
     (reports.severity_by_race, reports.SEVERITY_BY_RACE_SQL),
     (reports.severity_by_vaccination_status, reports.SEVERITY_BY_VACCINATION_STATUS_SQL),
     (reports.weekly_severity, reports.WEEKLY_SEVERITY_SQL),
+    (reports.severity_by_age_band_and_vaccination, reports.SEVERITY_BY_AGE_BAND_AND_VACCINATION_SQL),
     (reports.comorbidity_prevalence, reports.COMORBIDITY_PREVALENCE_SQL),
     (reports.symptom_prevalence, reports.SYMPTOM_PREVALENCE_SQL),
     (reports.outcome_by_diagnosis, reports.OUTCOME_BY_DIAGNOSIS_SQL),
