@@ -4,10 +4,8 @@ and derived columns, one output row per raw row (repeats kept) unless stated."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caselens.functions import (
-    age_band, cap_bucket, count_true, decode, decode_flag, is_code, normalize, strip_ws)
+from caselens.functions import age_band, cap_bucket, count_true, is_code, normalize, strip_ws
 from caselens.jobs import sql as S
 from caselens.jobs.common import lowered
 from caselens.operators import cleaning as C

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from caselens.functions import decode_flag, is_code, parse_date, read_int, strip_ws
 from caselens.jobs import sql as S
 from caselens.jobs.common import CURRENT, MUNICIPALITIES, PRIOR, raw
-from caselens.operators.aggregates import severity
 from caselens.plans import preset as P
 from caselens.plans import reports as R
 from caselens.plans.cases import case_frame, hospitalised

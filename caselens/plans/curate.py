@@ -22,7 +22,7 @@ both therefore see the very same rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from caselens.operators import cleaning as C
 from caselens.operators.dedup import deduplicate
 from caselens.operators.profiling import SparseResult, drop_sparse_columns
 from caselens.plans import preset as P
-from caselens.sources.tables import load_audit, read_table, replace_table
+from caselens.sources.tables import load_audit, read_table, remove_own, replace_table
 from caselens.sources.workspace import new_location
 
 log = logging.getLogger(__name__)
@@ -88,13 +88,14 @@ class LoadResult:
     table_path: str
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once as Parquet in the shared workspace and read it back, cutting
-    the lineage so later jobs neither recompute nor re-choose its rows."""
+    the lineage so later jobs neither recompute nor re-choose its rows. Returns the
+    staged frame and its folder, which the caller removes when done."""
     spark = df.sparkSession
     path = new_location(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult:
@@ -103,12 +104,17 @@ def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult
     Any error propagates: a failed run never reports success, and the previous
     table stays current until the new one is committed.
     """
-    staged = stage(curate_rows(raw, spec), "curated-stage")
-    result = drop_sparse_columns(staged, spec.null_threshold, spec.protected)
-    for name, pct in result.dropped:
-        log.warning("dropped sparse column %s (%.1f%% NULL)", name, pct if pct is not None else float("nan"))
-    replace_table(result.frame, target)
-    stored = read_table(raw.sparkSession, target)
+    spark = raw.sparkSession
+    staged, staged_path = stage(curate_rows(raw, spec), "curated-stage")
+    try:
+        result = drop_sparse_columns(staged, spec.null_threshold, spec.protected)
+        for name, pct in result.dropped:
+            log.warning("dropped sparse column %s (%.1f%% NULL)", name,
+                        pct if pct is not None else float("nan"))
+        replace_table(result.frame, target)
+    finally:
+        remove_own(spark, staged_path)
+    stored = read_table(spark, target)
     return LoadResult(load_audit(stored), result.report, result.dropped, target)
 
 
@@ -117,44 +123,29 @@ def run_etl(spark: SparkSession, source: str, target: str, spec: CurationSpec =
     return load(spark.read.parquet(source), target, spec)
 
 
-def curate_years(feeds: Mapping[int, DataFrame], spec: CurationSpec = PRESET) -> DataFrame:
-    """Curate each feed on its own (keys deduplicated within a year, in their stored
-    type), reconcile key types to text and union by name with a ``feed_year`` column;
-    a column one feed lacks or dropped is NULL for that feed's rows."""
-    parts = []
-    for year, raw in feeds.items():
-        part = curate(raw, spec).frame
-        part = part.withColumn(spec.key, F.col(spec.key).cast("string"))
-        parts.append(part.withColumn("feed_year", F.lit(int(year))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def load_years(feeds: Mapping[int, DataFrame], target: str, spec: CurationSpec = PRESET) -> DataFrame:
     """Store all curated feeds as one table partitioned by ``feed_year``, replacing
     any earlier one, and return rows per year read back from the stored table."""
     spark = next(iter(feeds.values())).sparkSession
     staged = {y: stage(curate_rows(raw, spec), f"curated-stage-{y}") for y, raw in feeds.items()}
-    parts = []
-    for year, df in staged.items():
-        kept = drop_sparse_columns(df, spec.null_threshold, spec.protected).frame
-        kept = kept.withColumn(spec.key, F.col(spec.key).cast("string"))
-        parts.append(kept.withColumn("feed_year", F.lit(int(year))))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part, allowMissingColumns=True)
-    replace_table(union, target, partition_by=["feed_year"])
+    try:
+        parts = []
+        for year, (df, _) in staged.items():
+            kept = drop_sparse_columns(df, spec.null_threshold, spec.protected).frame
+            kept = kept.withColumn(spec.key, F.col(spec.key).cast("string"))
+            parts.append(kept.withColumn("feed_year", F.lit(int(year))))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part, allowMissingColumns=True)
+        replace_table(union, target, partition_by=["feed_year"])
+    finally:
+        for _, path in staged.values():
+            remove_own(spark, path)
     stored = read_table(spark, target)
     return stored.groupBy(F.col("feed_year").cast("int").alias("feed_year")).agg(
         F.count(F.lit(1)).alias("rows"))
 
 
-def sparse_report(staged_or_rows: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
+def sparse_report(rows: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
     """Per curated column: position, null count and share, and whether it is kept."""
-    return drop_sparse_columns(staged_or_rows, spec.null_threshold, spec.protected).report
-
-
-def require(names: Iterable[str], df: DataFrame) -> None:
-    C.require_columns(df, names)
+    return drop_sparse_columns(rows, spec.null_threshold, spec.protected).report

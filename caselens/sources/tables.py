@@ -41,6 +41,13 @@ def _new_version() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created itself in the same run."""
+    fs, p = _hadoop(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
     """Committed version names of a stored table, oldest first."""
     fs, commits = _hadoop(spark, f"{target.rstrip('/')}/{COMMITS}")

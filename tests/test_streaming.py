@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 
-from caselens.jobs.history import merge_revisions
 from caselens.operators.cleaning import lowercase_columns
 from caselens.plans import reports as R
 from caselens.plans.cases import case_frame
