@@ -135,3 +135,40 @@ ICU_CENSUS_BY_DAY_SQL = (
     f"v AS (SELECT s, CASE WHEN e >= s THEN e ELSE s END AS e FROM s WHERE s IS NOT NULL) "
     f"SELECT CAST(d AS DATE) AS day, CAST(count(*) AS BIGINT) AS in_icu "
     f"FROM v, LATERAL unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d) GROUP BY 1")
+
+_TYPE = ("CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+         "WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' ELSE lower(column_type) END")
+
+
+def _described(table: str) -> str:
+    return (f"SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name, {_TYPE} AS data_type "
+            f"FROM (DESCRIBE {table})")
+
+
+SCAN_PARQUET_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, position, column_name, data_type FROM ({_described(t)})"
+    for t in (CURRENT, PRIOR))
+
+LOWERCASE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, position, column_name AS source_name, lower(column_name) AS column_name "
+    f"FROM ({_described(t)})" for t in (CURRENT, PRIOR))
+
+SELECT_COLUMNS_SQL = (
+    f"SELECT lower(column_name) AS column_name, CASE WHEN regexp_matches(lower(column_name), '^(dt_|dose_|dos_)') "
+    f"THEN 'date' ELSE 'categorical' END AS selector, position FROM ({_described(CURRENT)}) "
+    f"WHERE regexp_matches(lower(column_name), '^(dt_|dose_|dos_|sg_|fab_)')")
+
+SCHEMA_DRIFT_REPORT_SQL = (
+    f"SELECT coalesce(c.n, p.n) AS column_name, c.data_type AS current_type, p.data_type AS prior_type, "
+    f"CASE WHEN p.n IS NULL THEN 'current_only' WHEN c.n IS NULL THEN 'prior_only' "
+    f"WHEN c.data_type = p.data_type THEN 'same' ELSE 'type_changed' END AS status "
+    f"FROM (SELECT lower(column_name) AS n, data_type FROM ({_described(CURRENT)})) AS c "
+    f"FULL OUTER JOIN (SELECT lower(column_name) AS n, data_type FROM ({_described(PRIOR)})) AS p ON c.n = p.n")
+
+COMBINE_YEARS_SQL = (
+    f"SELECT 2024 AS feed_year, nu_notific AS nu_notific, {S.read_date('dt_notific')} AS dt_notific, "
+    f"{S.read_int('nu_idade_n')} AS nu_idade_n, {S.read_double('obes_imc')} AS obes_imc, "
+    f"{S.flag('hospital')} AS hospital, classi_fin AS classi_fin, evolucao AS evolucao FROM notifications "
+    f"UNION ALL "
+    f"SELECT 2023, CAST(nu_notific AS VARCHAR), {S.read_date('dt_notific')}, nu_idade_n, obes_imc, "
+    f"{S.flag('hospital')}, classi_fin, evolucao FROM notifications_prior")

@@ -205,3 +205,13 @@ GROUP_RATES_SQL = (
     "CAST(count(*) FILTER (WHERE uti = '1') AS DOUBLE) / count(*) AS icu_rate, "
     "CAST(count(*) FILTER (WHERE evolucao = '2') AS DOUBLE) / count(*) AS death_rate "
     "FROM notifications GROUP BY sg_uf_not")
+
+DROP_SPARSE_COLUMNS_SQL = (
+    "WITH d AS (SELECT lower(column_name) AS column_name, CAST(row_number() OVER () AS INTEGER) AS position "
+    "FROM (DESCRIBE notifications)), "
+    "p AS (SELECT lower(column_name) AS column_name, count(*) FILTER (WHERE v IS NULL) AS nulls, count(*) AS n "
+    "FROM notifications UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))) GROUP BY 1) "
+    "SELECT d.column_name, d.position, 100.0 * p.nulls / p.n AS null_pct, "
+    "(p.nulls * 100 <= 70 * p.n OR d.column_name IN "
+    "('puerpera', 'hematologi', 'sind_down', 'hepatica', 'renal', 'obesidade')) AS kept "
+    "FROM d JOIN p USING (column_name)")

@@ -49,6 +49,12 @@ PAIRS = [
     (history.revision_outcome_changes, history.REVISION_OUTCOME_CHANGES_SQL),
     (history.late_revision_report, history.LATE_REVISION_REPORT_SQL),
     (history.icu_census_by_day, history.ICU_CENSUS_BY_DAY_SQL),
+    (history.scan_parquet, history.SCAN_PARQUET_SQL),
+    (history.lowercase_columns, history.LOWERCASE_COLUMNS_SQL),
+    (history.select_columns, history.SELECT_COLUMNS_SQL),
+    (history.schema_drift_report, history.SCHEMA_DRIFT_REPORT_SQL),
+    (history.combine_years, history.COMBINE_YEARS_SQL),
+    (profiles.drop_sparse_columns_feed, profiles.DROP_SPARSE_COLUMNS_SQL),
 ]
 
 
