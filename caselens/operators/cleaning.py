@@ -85,6 +85,38 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
+def typing_plan(df: DataFrame, *, date_prefixes: Iterable[str] = (), integers: Iterable[str] = (),
+                floats: Iterable[str] = (), flags: Iterable[str] = (), category_prefixes: Iterable[str] = (),
+                code_books: Mapping[str, Mapping[str, str]] | None = None,
+                true_code: str = "1", false_code: str = "2") -> DataFrame:
+    """Type and decode in one projection: the same result as :func:`parse_dates`,
+    :func:`cast_integers`, :func:`cast_floats`, :func:`decode_flags`,
+    :func:`mark_categories` and :func:`decode_codes` applied in that order to columns
+    that each fall under one of them, built with a single analysis of a wide plan."""
+    types = _types(df)
+    exprs: dict[str, Column] = {}
+    meta: dict[str, dict] = {}
+    for c in select_columns(df, prefixes=tuple(date_prefixes)) if tuple(date_prefixes) else []:
+        exprs[c] = parse.parse_date(F.col(c), types[c])
+    for c in integers:
+        if c in types:
+            exprs[c] = parse.read_int(F.col(c), types[c])
+    for c in floats:
+        if c in types:
+            exprs[c] = parse.read_double(F.col(c), types[c])
+    for c in flags:
+        if c in types:
+            exprs[c] = parse.decode_flag(F.col(c), true_code, false_code)
+    for c in select_columns(df, prefixes=tuple(category_prefixes)) if tuple(category_prefixes) else []:
+        exprs[c] = F.col(c).cast("string")
+        meta[c] = {CATEGORICAL: True}
+    for c, book in (code_books or {}).items():
+        if c in types:
+            exprs[c] = codes.decode(F.col(c), book)
+            meta[c] = {CATEGORICAL: True}
+    return _rewrite(df, exprs, meta)
+
+
 def parse_dates(df: DataFrame, columns: Iterable[str] | None = None,
                 prefixes: Iterable[str] = ("dt_", "dose_", "dos_")) -> DataFrame:
     """Read date columns (by default those named with a date prefix) as dates."""

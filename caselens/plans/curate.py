@@ -64,12 +64,11 @@ def curate_rows(raw: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
     """Steps 1-6: typed, decoded, one row per key, normalised, hospitalised rows."""
     df = C.lowercase_columns(raw)
     C.require_columns(df, spec.required())
-    df = C.parse_dates(df, prefixes=spec.date_prefixes)
-    df = C.cast_integers(df, spec.integers)
-    df = C.cast_floats(df, spec.floats)
-    df = C.decode_flags(df, spec.flags)
-    df = C.mark_categories(df, prefixes=spec.category_prefixes)
-    df = C.decode_codes(df, spec.code_books)
+    # Type and decode (dates, integers, doubles, flags, categories, code books) in
+    # one projection; the steps touch disjoint columns, so fusing keeps their order.
+    df = C.typing_plan(df, date_prefixes=spec.date_prefixes, integers=spec.integers, floats=spec.floats,
+                       flags=spec.flags, category_prefixes=spec.category_prefixes,
+                       code_books=spec.code_books)
     df = deduplicate(df, [spec.key])
     df = C.normalize_text(df)
     return C.filter_flag(df, spec.keep_flag)

@@ -112,3 +112,15 @@ def test_quality_suite_one_pass(spark):
     assert not Q.suite_passed(out)
     with pytest.raises(Q.DataQualityError):
         Q.enforce(out)
+
+
+def test_fused_typing_equals_step_by_step(spark):
+    rows = [("2024-03-05", " 12 ", "31.5", "1", " PE ", "2", "x"), ("05/03/2024", "x", "31,5", " 1", "sp", "9", None)]
+    df = spark.createDataFrame(rows, "dt_a string, n string, f string, fl string, sg_u string, evolucao string, t string")
+    book = {"evolucao": {"2": "Óbito"}}
+    steps = C.decode_codes(C.mark_categories(C.decode_flags(C.cast_floats(C.cast_integers(
+        C.parse_dates(df, prefixes=("dt_",)), ["n"]), ["f"]), ["fl"]), prefixes=("sg_",)), book)
+    fused = C.typing_plan(df, date_prefixes=("dt_",), integers=["n"], floats=["f"], flags=["fl"],
+                          category_prefixes=("sg_",), code_books=book)
+    assert steps.collect() == fused.collect()
+    assert [f.metadata for f in steps.schema.fields] == [f.metadata for f in fused.schema.fields]
