@@ -66,7 +66,6 @@ def fit(table: DataFrame, reg_param: float = 1e-4, max_iter: int = 100) -> RiskM
 def death_risk(cases: DataFrame, reg_param: float = 1e-4) -> DataFrame:
     """Every COVID-19 case with its modelled risk of death."""
     table = design(cases)
-    table = table.persist()
-    model = fit(table, reg_param)
+    model = fit(table, reg_param)  # the optimiser caches its own training instances
     out = model.score(table).select(P.KEY, "grupo_risco", "n_comorbidades", "uti", "died", "risk_of_death")
     return out
