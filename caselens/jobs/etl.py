@@ -13,7 +13,7 @@ from caselens.plans import preset as P
 from caselens.plans import reports as R
 from caselens.sources.tables import load_audit as audit_table
 from caselens.sources.tables import read_table, sql_over_table as run_sql
-from caselens.sources.workspace import new_location
+from caselens.sources.workspace import checkpoint_root, new_location
 from caselens.sources.parquet import table_path
 
 
@@ -28,8 +28,23 @@ def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.sparse_report(X.curate_rows(raw(spark, data_dir)))
 
 
+def curated_location(spark: SparkSession, source: str) -> str:
+    """Where the curated table of ``source`` is stored in the shared workspace."""
+    import hashlib
+    digest = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/curated-{digest}"
+
+
 def _load(spark: SparkSession, data_dir: str) -> X.LoadResult:
-    return X.run_etl(spark, table_path(data_dir, CURRENT), new_location(spark, "curated"))
+    source = table_path(data_dir, CURRENT)
+    return X.run_etl(spark, source, curated_location(spark, source))
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored curated table of the current feed, loading it only when no table
+    built from the feed's present files exists."""
+    source = table_path(data_dir, CURRENT)
+    return read_table(spark, X.ensure_loaded(spark, source, curated_location(spark, source)))
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +69,9 @@ def stored_reports(curated: DataFrame) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the curated table, then answer both reports from the stored table (a
-    missing table is an error, never an empty result)."""
-    target = _load(spark, data_dir).table_path
-    return stored_reports(read_table(spark, target))
+    """Answer both reports from the stored curated table, loading it first when no
+    table built from the feed's present files exists."""
+    return stored_reports(_stored(spark, data_dir))
 
 
 def quality_checks(curated: DataFrame) -> DataFrame:
@@ -74,9 +88,9 @@ def quality_checks(curated: DataFrame) -> DataFrame:
 
 
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the curated table and run the post-load checks on the stored table."""
-    target = _load(spark, data_dir).table_path
-    return quality_checks(read_table(spark, target))
+    """Run the post-load checks on the stored curated table (loaded first when no
+    table built from the feed's present files exists)."""
+    return quality_checks(_stored(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

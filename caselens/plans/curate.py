@@ -32,7 +32,8 @@ from caselens.operators import cleaning as C
 from caselens.operators.dedup import deduplicate
 from caselens.operators.profiling import SparseResult, drop_sparse_columns
 from caselens.plans import preset as P
-from caselens.sources.tables import load_audit, read_table, remove_own, replace_table
+from caselens.sources.tables import (
+    built_from, load_audit, read_table, record_source, remove_own, replace_table, source_fingerprint)
 from caselens.sources.workspace import new_location
 
 log = logging.getLogger(__name__)
@@ -118,8 +119,20 @@ def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult
 
 
 def run_etl(spark: SparkSession, source: str, target: str, spec: CurationSpec = PRESET) -> LoadResult:
-    """Read the raw feed at ``source`` with its own schema, curate, store, audit."""
-    return load(spark.read.parquet(source), target, spec)
+    """Read the raw feed at ``source`` with its own schema, curate, store (replacing
+    any earlier table), audit, and record which source files the table was built from."""
+    raw = spark.read.parquet(source)
+    result = load(raw, target, spec)
+    record_source(spark, target, source_fingerprint(raw))
+    return result
+
+
+def ensure_loaded(spark: SparkSession, source: str, target: str, spec: CurationSpec = PRESET) -> str:
+    """The stored table at ``target`` if its current version was built from the
+    source files as they are now; otherwise run the load first. Returns ``target``."""
+    if not built_from(spark, target, source_fingerprint(spark.read.parquet(source))):
+        run_etl(spark, source, target, spec)
+    return target
 
 
 def load_years(feeds: Mapping[int, DataFrame], target: str, spec: CurationSpec = PRESET) -> DataFrame:

@@ -99,6 +99,35 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     return data
 
 
+def source_fingerprint(df: DataFrame) -> str:
+    """Digest of a file-backed frame's input files (path, size, modification time):
+    it changes whenever a file is added, removed or rewritten."""
+    import hashlib
+    spark = df.sparkSession
+    entries = []
+    for path in sorted(df.inputFiles()):
+        fs, p = _hadoop(spark, path)
+        status = fs.getFileStatus(p)
+        entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:32]
+
+
+def record_source(spark: SparkSession, target: str, fingerprint: str) -> None:
+    """Note that the current version of ``target`` was built from ``fingerprint``."""
+    version = current_path(spark, target).rsplit("/", 1)[-1]
+    fs, marker = _hadoop(spark, f"{target.rstrip('/')}/_sources/{fingerprint}-{version}")
+    fs.create(marker, False).close()
+
+
+def built_from(spark: SparkSession, target: str, fingerprint: str) -> bool:
+    """True when the current version of ``target`` was built from ``fingerprint``."""
+    if not table_exists(spark, target):
+        return False
+    version = current_path(spark, target).rsplit("/", 1)[-1]
+    fs, marker = _hadoop(spark, f"{target.rstrip('/')}/_sources/{fingerprint}-{version}")
+    return bool(fs.exists(marker))
+
+
 @dataclass(frozen=True)
 class Audit:
     rows: int

@@ -61,3 +61,19 @@ def test_load_twice_equals_once(spark, scratch, data_root):
     second = X.load(feed, target).audit.first()
     assert (first.rows, first.columns) == (second.rows, second.columns)
     assert read_table(spark, target).count() == first.rows
+
+
+def test_reports_reuse_table_built_from_unchanged_source(spark, scratch, data_root):
+    import shutil
+    source = f"{scratch}/feed.parquet"
+    shutil.copy(f"{data_root}/sf0.001/notifications.parquet", source)
+    target = f"{scratch}/curated"
+    X.ensure_loaded(spark, source, target)
+    first = committed_versions(spark, target)
+    X.ensure_loaded(spark, source, target)
+    assert committed_versions(spark, target) == first
+    # A rewritten source file is a new source: the table is rebuilt.
+    spark.read.parquet(f"{data_root}/sf0.001/notifications.parquet").limit(50).write.mode("overwrite").parquet(
+        f"{scratch}/feed2.parquet")
+    X.ensure_loaded(spark, f"{scratch}/feed2.parquet", target)
+    assert len(committed_versions(spark, target)) == 2
