@@ -177,13 +177,16 @@ def normalize_text(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 
 
 def filter_flag(df: DataFrame, flag: str) -> DataFrame:
-    """Keep rows whose boolean ``flag`` is true; false and NULL rows go."""
-    return df.filter(F.coalesce(F.col(flag), F.lit(False)))
+    """Keep rows whose boolean ``flag`` is true; false and NULL rows go (a filter
+    drops rows whose condition is NULL)."""
+    return df.filter(F.col(flag))
 
 
 def filter_cohort(df: DataFrame, equalities: Mapping[str, object]) -> DataFrame:
-    """Keep rows matching every case-sensitive equality; NULL never matches."""
-    cond = F.lit(True)
+    """Keep rows matching every case-sensitive equality; NULL never matches. Plain
+    comparisons, so equalities on stored columns are pushed into the Parquet scan."""
+    cond = None
     for c, v in equalities.items():
-        cond = cond & F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-    return df.filter(cond)
+        term = F.col(c) == F.lit(v)
+        cond = term if cond is None else cond & term
+    return df.filter(cond) if cond is not None else df
