@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.llm.tables import staged
@@ -78,9 +78,8 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     masks = F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(r).alias("bits")) for m, r in ball(far)))
     sent = distinct.select("fp", F.explode(masks).alias("m")).select(
         F.col("fp").bitwiseXOR(F.col("m.mask")).alias("at"), "fp", F.col("m.bits").alias("bits"))
-    met = sent.groupBy("at").agg(F.min(F.when(F.col("bits") <= near, F.col("fp"))).alias("a"),
-                                 F.collect_list("fp").alias("fps")).filter((F.size("fps") > 1) & F.col("a").isNotNull())
-    pairs = met.select("a", F.explode("fps").alias("b")).filter("a != b")
+    hub = F.min(F.when(F.col("bits") <= near, F.col("fp"))).over(Window.partitionBy("at"))
+    pairs = sent.select(hub.alias("a"), F.col("fp").alias("b")).filter("a != b")
     return pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
