@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caselens.llm.arrays import bound
 from caselens.llm.tables import staged
 
 DOMAINS = ("good", "poor", "toxic")
@@ -30,7 +31,8 @@ SAMPLE_DOCS = 20_000
 #: must differ from the rate elsewhere.
 MAX_WORDS, CLEAR = 2_000, 5.0
 STEPS, TOLERANCE = 50, 1e-3
-NO_WORD = r"[\x00-\x60\x7B-\x7F]+"
+#: Single characters only: the regex engine looks those up in a table, unlike ranges.
+NO_WORD = r"""[ \t\n\r\x0B\f.,;:!?"'()]+"""
 
 
 @dataclass(frozen=True)
@@ -93,19 +95,18 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     return Classifier(tuple(start), words)
 
 
-def posteriors(text: Column, model: Classifier) -> Column:
-    """Array of the domains' probabilities given a text."""
+def posteriors(hashes: Column, model: Classifier) -> Column:
+    """Array of the domains' probabilities given the hashes of a text's words."""
     if not model.words:
         odds = F.array(*map(F.lit, model.start))
     else:
-        known = F.array_distinct(F.filter(word_hashes(text), lambda w: w.isin(*model.words)))
+        known = F.array_distinct(F.filter(hashes, lambda w: w.isin(*model.words)))
         places = F.array(*map(F.lit, model.words))
         adds = F.array(*(F.array(*map(F.lit, v)) for v in model.words.values()))
         odds = F.aggregate(known, F.array(*map(F.lit, model.start)), lambda acc, w: F.zip_with(
             acc, F.element_at(adds, F.array_position(places, w).cast("int")), lambda a, b: a + b))
-    shifted = F.transform(F.array(odds), lambda o: F.transform(o, lambda x: F.exp(x - F.array_max(o))))[0]
-    return F.transform(F.array(shifted), lambda e: F.transform(
-        e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)))[0]
+    scaled = bound(odds, lambda o: F.transform(o, lambda x: F.exp(x - F.array_max(o))))
+    return bound(scaled, lambda e: F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)))
 
 
 def rate_after(steps: list[list[float]]) -> Column:
@@ -143,11 +144,10 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     and copies: the rate rounded up or down at random, by a hash of the id, so that copies
     meet the rate on average."""
     model = train(docs, labels)
-    text = F.coalesce("text", F.lit(""))
-    scored = docs.select("doc_id", F.size(F.split(text, r"\s+")).cast("long").alias("n_tokens"),
-                         posteriors(text, model).alias("p"))
-    members = staged(scored.select("doc_id", "n_tokens", *(F.col("p")[k].alias(f"p_{d}") for k, d in enumerate(DOMAINS))),
-                     "domain-members")
+    scored = docs.select("doc_id", bound(word_hashes(F.coalesce("text", F.lit(""))), lambda hashes: F.struct(
+        F.size(hashes).cast("long").alias("n_tokens"), posteriors(hashes, model).alias("p"))).alias("s"))
+    members = staged(scored.select("doc_id", "s.n_tokens", *(F.col("s.p")[k].alias(f"p_{d}")
+                                                             for k, d in enumerate(DOMAINS))), "domain-members")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     return members.withColumn("rate", fit_rates(members, weights)).withColumn(
         "copies", F.floor(F.col("rate") + chance).cast("int"))
