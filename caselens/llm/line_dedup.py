@@ -77,7 +77,7 @@ def _first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def dropped_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """(doc_id, text_key, pos) of every line with a key of ``min_chars`` or more that a
     document with a smaller id also holds."""
-    hashes = line_hashes(docs, min_chars)
+    hashes = staged(line_hashes(docs, min_chars), "line-hashes")
     ordered = hashes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     found = staged(ordered.mapInArrow(_first_occurrences, FOUND), "line-runs")
     starts = found.filter(F.col("kind") == RUN).groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"))
