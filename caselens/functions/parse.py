@@ -15,13 +15,14 @@ DATE_FORMATS_NOTE = (
     "or dd/MM/yyyy, optionally followed by ' HH:mm:ss'; year 0000 is rejected"
 )
 
+# Patterns end in \\z: $ would also match before a final line break.
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]" + _TIME + r"(\.[0-9]{1,6})?)?$"
-DMY_DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( " + _TIME + r")?$"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]" + _TIME + r"(\.[0-9]{1,6})?)?\z"
+DMY_DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( " + _TIME + r")?\z"
 # ASCII whitespace that may pad a number (space, tab, LF, VT, FF, CR).
 _PAD = r"[ \t\n\x0B\f\r]*"
-INT_RE = "^" + _PAD + r"[+-]?[0-9]+" + _PAD + "$"
-DOUBLE_RE = "^" + _PAD + r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)" + _PAD + "$"
+INT_RE = "^" + _PAD + r"[+-]?[0-9]+" + _PAD + r"\z"
+DOUBLE_RE = "^" + _PAD + r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)" + _PAD + r"\z"
 
 
 def _col(c) -> Column:

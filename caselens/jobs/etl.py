@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from caselens.plans import preset as P
 from caselens.plans import reports as R
 from caselens.sources.tables import load_audit as audit_table
 from caselens.sources.tables import read_table, sql_over_table as run_sql
-from caselens.sources.workspace import checkpoint_root, new_location
+from caselens.sources.workspace import lasting_location
 from caselens.sources.parquet import table_path
 
+log = logging.getLogger(__name__)
+
 
 def curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table (not stored): typed, decoded, one row per key, normalised,
@@ -29,10 +33,8 @@ def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_location(spark: SparkSession, source: str) -> str:
-    """Where the curated table of ``source`` is stored in the shared workspace."""
-    import hashlib
-    digest = hashlib.sha256(source.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/curated-{digest}"
+    """Where the curated table of ``source`` is stored, in this and in later applications."""
+    return lasting_location(spark, "curated", source)
 
 
 def _load(spark: SparkSession, data_dir: str) -> X.LoadResult:
@@ -90,19 +92,40 @@ def quality_checks(curated: DataFrame) -> DataFrame:
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post-load checks on the stored curated table (loaded first when no
     table built from the feed's present files exists)."""
-    return quality_checks(_stored(spark, data_dir))
+    found = quality_checks(_stored(spark, data_dir))
+    failed = [r[0] for r in found.collect() if r[1]]
+    if failed:
+        log.warning("data quality suite failed: %s", ", ".join(failed))
+    return found
+
+
+PUBLISHED = "nu_notific string, dt_notific date, co_mun_res string, uti boolean, evolucao string, classi_fin string"
+
+
+def published_cases(spark: SparkSession, source: str) -> DataFrame:
+    """Cases of the curated table that some application stored for ``source``; fails when
+    none has. A column that the load dropped as sparse reads as NULL."""
+    stored = read_table(spark, curated_location(spark, source))
+    fields = [f.split() for f in PUBLISHED.split(", ")]
+    return stored.select(*((F.col(n) if n in stored.columns else F.lit(None)).cast(t).alias(n) for n, t in fields))
+
+
+def publish_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated table where later applications find it, and read its cases from there."""
+    _load(spark, data_dir)
+    return published_cases(spark, table_path(data_dir, CURRENT))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and stored bytes of the current feed as stored."""
-    return audit_table(raw(spark, data_dir))
+    return audit_table(spark, table_path(data_dir, CURRENT))
 
 
 def run_etl_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate both feeds, store them as one table partitioned by feed year, and
     return stored rows per year."""
     feeds = {P.CURRENT_YEAR: raw(spark, data_dir, CURRENT), P.PRIOR_YEAR: raw(spark, data_dir, PRIOR)}
-    return X.load_years(feeds, new_location(spark, "curated-years"))
+    return X.load_years(feeds, lasting_location(spark, "curated-years", data_dir))
 
 
 CASES_BY_STATE_QUERY = """

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselens.functions import decode, decode_flag, parse_date, utc_date
+from caselens.functions import decode, decode_flag, is_code, parse_date, strip_ws, utc_date
 from caselens.jobs import sql as S
 from caselens.jobs.common import CURRENT, PRIOR, REVISIONS, lowered, raw
-from caselens.operators.census import daily_census
+from caselens.operators.census import daily_census, daily_census_by
 from caselens.operators.cleaning import select_columns as columns_by
 from caselens.operators.revisions import changed_values, latest_per_key
 from caselens.plans import preset as P
@@ -16,7 +16,7 @@ from caselens.plans.cases import hospitalised
 from caselens.plans.years import combine_years as combine
 from caselens.sources.parquet import lowercase_report, schema_drift, schema_table
 from caselens.sources.tables import read_table, replace_table
-from caselens.sources.workspace import new_location
+from caselens.sources.workspace import lasting_location
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge snapshots into the feed, store the merged table (replacing the previous
     version) and return it as stored."""
     merged = merge_revisions(lowered(spark, data_dir, CURRENT), lowered(spark, data_dir, REVISIONS))
-    target = new_location(spark, "merged-notifications")
+    target = lasting_location(spark, "merged-notifications", data_dir)
     replace_table(merged, target)
     return read_table(spark, target)
 
@@ -90,14 +90,52 @@ def late_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("snapshot_at", lag.alias("lag_weeks")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _icu_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """start, end and sg_uf of stays in intensive care; an unreadable or early exit ends the
+    stay on its first day."""
+    cases = hospitalised(raw(spark, data_dir), ("uti", "dt_entuti", "dt_saiduti", "sg_uf"))
+    stays = cases.filter(F.col("uti") == P.ICU_CODE).select(
+        parse_date("dt_entuti").alias("start"), parse_date("dt_saiduti").alias("exit"), "sg_uf")
+    return stays.filter(F.col("start").isNotNull()).select("start", F.when(
+        F.col("exit") >= F.col("start"), F.col("exit")).otherwise(F.col("start")).alias("end"), "sg_uf")
+
+
 def icu_census_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitalised cases in intensive care on each calendar day."""
-    cases = hospitalised(raw(spark, data_dir), ("uti", "dt_entuti", "dt_saiduti"))
-    stays = cases.filter(F.col("uti") == P.ICU_CODE).select(
-        parse_date("dt_entuti").alias("start"), parse_date("dt_saiduti").alias("exit"))
-    stays = stays.filter(F.col("start").isNotNull()).select(
-        "start", F.when(F.col("exit") >= F.col("start"), F.col("exit")).otherwise(F.col("start")).alias("end"))
-    return daily_census(stays, day="day", count="in_icu")
+    return daily_census(_icu_stays(spark, data_dir), day="day", count="in_icu")
+
+
+def icu_occupancy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitalised cases in intensive care on each calendar day per state of residence."""
+    stays = _icu_stays(spark, data_dir).withColumn("sg_uf", F.upper(strip_ws("sg_uf")))
+    return daily_census_by(stays, "sg_uf", count="in_icu")
+
+
+def report_history_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National COVID-19 severity as it stood at each snapshot; a NULL snapshot is the feed
+    before any. A row adds to the counts at its own snapshot and takes itself away at the
+    snapshot that replaces it, so only changes are summed, not the whole state each time."""
+    columns = ["hospital", "classi_fin", "uti", "evolucao"]
+    feed = lowered(spark, data_dir, CURRENT).select(P.KEY, F.lit(None).cast("timestamp").alias("snapshot_at"), *columns)
+    rows = feed.unionByName(lowered(spark, data_dir, REVISIONS).select(P.KEY, "snapshot_at", *columns))
+    versions = rows.groupBy(P.KEY, "snapshot_at").agg(F.max(F.struct(*columns)).alias("v"))
+    following = F.lead("snapshot_at").over(Window.partitionBy(P.KEY).orderBy(F.asc_nulls_first("snapshot_at")))
+    cases = versions.select("snapshot_at", following.alias("until"), "v.*").filter(
+        is_code("hospital", P.HOSPITAL_CODE) & is_code("classi_fin", P.COVID_CODE))
+    closed = F.coalesce(F.col("evolucao").isin("1", "2", "3"), F.lit(False))
+    counts = {"total_casos": F.lit(1), "em_aberto": (~closed).cast("int"), "icu": is_code("uti", P.ICU_CODE).cast("int"),
+              "deaths": is_code("evolucao", P.DEATH_CODE).cast("int")}
+    begun = cases.select("snapshot_at", *(c.alias(n) for n, c in counts.items()))
+    ended = cases.filter(F.col("until").isNotNull()).select(
+        F.col("until").alias("snapshot_at"), *((-c).alias(n) for n, c in counts.items()))
+    instants = rows.select("snapshot_at", *(F.lit(0).alias(n) for n in counts))
+    first = spark.range(1).select(F.lit(None).cast("timestamp").alias("snapshot_at"), *(F.lit(0).alias(n) for n in counts))
+    changes = begun.union(ended).union(instants).union(first).groupBy("snapshot_at").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts))
+    so_far = Window.orderBy(F.asc_nulls_first("snapshot_at")).rowsBetween(Window.unboundedPreceding, 0)
+    state = changes.select("snapshot_at", *(F.sum(n).over(so_far).alias(n) for n in counts))
+    return state.select("snapshot_at", "total_casos", "em_aberto", F.try_divide("icu", "total_casos").alias("taxa_uti"),
+                        F.try_divide("deaths", "total_casos").alias("taxa_letalidade"))
 
 
 # --- SQL statements of the same results -------------------------------------------

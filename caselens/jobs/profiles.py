@@ -13,7 +13,6 @@ from caselens.operators.aggregates import group_count, group_rates
 from caselens.operators.cleaning import select_columns
 from caselens.operators.profiling import null_profile, null_share_by_group, sparse_decisions
 from caselens.plans import preset as P
-from caselens.sources.joins import join_small
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +39,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys held by two or more raw rows, with how many distinct whole rows they hold.
 
-    Whole rows are grouped exactly (every column, NULL equal to NULL) with a partial
-    aggregate per task, so exact repeats collapse before the shuffle; the second
-    grouping moves only (key, row count) pairs.
+    Repeated keys are found first, so only their rows, a small part of the feed, are
+    grouped as a whole (every column, NULL equal to NULL).
     """
     df = lowered(spark, data_dir)
+    repeated = df.filter(F.col(P.KEY).isNotNull()).groupBy(P.KEY).count().filter("count > 1").select(P.KEY)
+    df = df.join(repeated, P.KEY, "left_semi")
     per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
-    return (per_row.filter(F.col(P.KEY).isNotNull())
-            .groupBy(P.KEY).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            .filter(F.col("rows") >= 2))
+    return (per_row.groupBy(P.KEY).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def unknown_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
              .filter(F.col("co_mun_res").isNotNull())
              .groupBy("co_mun_res").agg(F.count(F.lit(1)).alias("rows")))
     known = raw(spark, data_dir, MUNICIPALITIES).select(F.col("CO_MUNICIPIO").alias("co_mun_res"))
-    return join_small(codes, known, "co_mun_res", "left_anti")
+    return codes.join(known, "co_mun_res", "left_anti")
 
 
 def null_profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:

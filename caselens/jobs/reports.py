@@ -16,7 +16,6 @@ from caselens.jobs.common import CURRENT, MUNICIPALITIES, PRIOR, raw
 from caselens.plans import preset as P
 from caselens.plans import reports as R
 from caselens.plans.cases import case_frame, hospitalised
-from caselens.sources.joins import join_small
 
 AGE_BAND_COLUMNS = ("classi_fin", "co_mun_res", "nu_idade_n", "tp_idade", "uti", "evolucao")
 COMORBIDITY_COLUMNS = ("classi_fin", "uti", "evolucao", *P.COMORBIDITIES)
@@ -117,7 +116,7 @@ def cases_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     names = raw(spark, data_dir, MUNICIPALITIES).select(
         F.col("CO_MUNICIPIO").alias("co_mun_res"), F.col("NO_MUNICIPIO").alias("no_municipio"),
         F.col("SG_UF").alias("sg_uf"))
-    return join_small(per_code, names, "co_mun_res", "left").select(
+    return per_code.join(names, "co_mun_res", "left").select(
         "co_mun_res", "no_municipio", "sg_uf", "cases", "covid_cases")
 
 
@@ -131,7 +130,7 @@ def incidence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("CO_MUNICIPIO").alias("co_mun_res"), F.col("SG_UF").alias("sg_uf"),
         F.col("POPULACAO").alias("populacao"))
     # Per-code counts are at most one row per code, so joining them to the list is cheap.
-    per_state_cases = (join_small(per_code, munis.select("co_mun_res", "sg_uf"), "co_mun_res")
+    per_state_cases = (per_code.join(munis.select("co_mun_res", "sg_uf"), "co_mun_res")
                        .groupBy("sg_uf").agg(F.sum("cases").alias("cases")))
     population = munis.groupBy("sg_uf").agg(F.sum("populacao").cast("bigint").alias("population"))
     out = population.join(per_state_cases, "sg_uf", "left")
@@ -198,6 +197,26 @@ def approx_reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> Data
         "sg_uf_not", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
 
 
+def typing_delay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days from notification to typing-in per
+    notifying state, over all raw rows: where reports wait longest to be entered."""
+    delay = F.datediff(parse_date("DT_DIGITA"), parse_date("DT_NOTIFIC"))
+    values = raw(spark, data_dir).select(F.upper(strip_ws("SG_UF_NOT")).alias("sg_uf_not"), delay.alias("days"))
+    q = F.percentile_approx("days", [0.5, 0.9], 10000)
+    return values.filter(F.col("days") >= 0).groupBy("sg_uf_not").agg(q.alias("q")).select(
+        "sg_uf_not", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
+
+
+def severity_by_municipality_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age-band report of every residence municipality, with its name and health region."""
+    report = severity_by_municipality_age_band(spark, data_dir)
+    names = raw(spark, data_dir, MUNICIPALITIES).select(
+        F.col("CO_MUNICIPIO").alias("co_mun_res"), F.col("NO_MUNICIPIO").alias("no_municipio"),
+        F.col("NO_REGIONAL").alias("no_regional"))
+    return report.join(names, "co_mun_res", "left").select(
+        "co_mun_res", "no_municipio", "no_regional", "grupo_risco", "total_casos", "taxa_uti", "taxa_letalidade")
+
+
 def approx_distinct_keys_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct raw keys per notifying state code (HyperLogLog++, 1% rsd)."""
     df = raw(spark, data_dir)

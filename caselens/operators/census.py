@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def daily_census_by(intervals: DataFrame, group: str, day: str = "day", count: str = "count") -> DataFrame:
+    """The census of each ``group`` apart, NULL being one. A group has at most one row per
+    day once its changes are summed, so its running sum stays small."""
+    changes = intervals.select(group, F.explode(F.array(
+        F.struct(F.col("start").alias("d"), F.lit(1).alias("delta")),
+        F.struct(F.date_add("end", 1).alias("d"), F.lit(-1).alias("delta")))).alias("c")).select(group, "c.*")
+    per_day = changes.groupBy(group, "d").agg(F.sum("delta").alias("delta"))
+    in_order = Window.partitionBy(group).orderBy("d")
+    level = per_day.select(group, "d", F.sum("delta").over(in_order).alias(count), F.lead("d").over(in_order).alias("until"))
+    return level.filter(F.col(count) > 0).select(
+        F.explode(F.sequence("d", F.date_sub("until", 1))).alias(day), group, count)
+
+
 def daily_census(intervals: DataFrame, start: str = "start", end: str = "end",
                  day: str = "day", count: str = "count") -> DataFrame:
     """One row per day covered by at least one interval: ``day`` and ``count`` of

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions.cohort import safe_rate
 
+#: Columns per aggregate. Spark generates no code for plans of more than 100 fields.
+PROFILED_TOGETHER = 60
 PROFILE_SCHEMA = "column_name string, position int, null_count bigint, row_count bigint, null_pct double"
 
 
@@ -21,12 +24,17 @@ def null_profile(df: DataFrame) -> DataFrame:
     """One row per column: column_name, position (1-based), null_count, row_count and
     null_pct = 100 * null_count / row_count (NULL when there are no rows).
     Empty or blank text and NaN are values, not NULLs."""
-    names = df.columns
+    parts = [_null_profile(df, at) for at in range(0, max(len(df.columns), 1), PROFILED_TOGETHER)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _null_profile(df: DataFrame, at: int) -> DataFrame:
+    names = df.columns[at:at + PROFILED_TOGETHER]
     # count(c) counts non-NULL values; it is the cheapest aggregate per column.
     counts = [F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(names)]
     stats = df.agg(F.count(F.lit(1)).alias("row_count"), *counts)
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
+        F.struct(F.lit(c).alias("column_name"), F.lit(at + i + 1).alias("position"),
                  (F.col("row_count") - F.col(f"c{i}")).alias("null_count"))
         for i, c in enumerate(names)
     ])

@@ -76,8 +76,9 @@ def curate_rows(raw: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
 
 
 def curate(raw: DataFrame, spec: CurationSpec = PRESET) -> SparseResult:
-    """All seven steps. Runs the null-profile job; the returned frame is lazy."""
-    return drop_sparse_columns(curate_rows(raw, spec), spec.null_threshold, spec.protected)
+    """All seven steps. The rows are staged once, for the null profile and for the result."""
+    rows, _ = stage(curate_rows(raw, spec), "curated-rows")
+    return drop_sparse_columns(rows, spec.null_threshold, spec.protected)
 
 
 @dataclass(frozen=True)
@@ -111,26 +112,26 @@ def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult
         for name, pct in result.dropped:
             log.warning("dropped sparse column %s (%.1f%% NULL)", name,
                         pct if pct is not None else float("nan"))
-        replace_table(result.frame, target)
+        written = replace_table(result.frame, target)
     finally:
         remove_own(spark, staged_path)
-    stored = read_table(spark, target)
-    return LoadResult(load_audit(stored), result.report, result.dropped, target)
+    return LoadResult(load_audit(spark, written), result.report, result.dropped, written)
 
 
 def run_etl(spark: SparkSession, source: str, target: str, spec: CurationSpec = PRESET) -> LoadResult:
     """Read the raw feed at ``source`` with its own schema, curate, store (replacing
     any earlier table), audit, and record which source files the table was built from."""
-    raw = spark.read.parquet(source)
-    result = load(raw, target, spec)
-    record_source(spark, target, source_fingerprint(raw))
+    # Taken first: a source that changes during the load must not pass for the one loaded.
+    fingerprint = source_fingerprint(spark, source)
+    result = load(spark.read.parquet(source), target, spec)
+    record_source(spark, target, result.table_path, fingerprint)
     return result
 
 
 def ensure_loaded(spark: SparkSession, source: str, target: str, spec: CurationSpec = PRESET) -> str:
     """The stored table at ``target`` if its current version was built from the
     source files as they are now; otherwise run the load first. Returns ``target``."""
-    if not built_from(spark, target, source_fingerprint(spark.read.parquet(source))):
+    if not built_from(spark, target, source_fingerprint(spark, source)):
         run_etl(spark, source, target, spec)
     return target
 
@@ -142,8 +143,11 @@ def load_years(feeds: Mapping[int, DataFrame], target: str, spec: CurationSpec =
     staged = {y: stage(curate_rows(raw, spec), f"curated-stage-{y}") for y, raw in feeds.items()}
     try:
         parts = []
+        # A column stays in every year if any year keeps it, so that no year loses values.
+        wanted = {c for df, _ in staged.values()
+                  for c in drop_sparse_columns(df, spec.null_threshold, spec.protected).kept}
         for year, (df, _) in staged.items():
-            kept = drop_sparse_columns(df, spec.null_threshold, spec.protected).frame
+            kept = df.select(*(F.col(f"`{c}`") for c in df.columns if c in wanted))
             kept = kept.withColumn(spec.key, F.col(spec.key).cast("string"))
             parts.append(kept.withColumn("feed_year", F.lit(int(year))))
         union = parts[0]

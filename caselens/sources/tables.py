@@ -18,7 +18,6 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,18 @@ def _hadoop(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """path, length and modificationTime of every data file below ``path``, from one listing;
+    the files' contents are not read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select(
+        "path", "length", "modificationTime")
+
+
 def _new_version() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
 
@@ -99,22 +110,18 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     return data
 
 
-def source_fingerprint(df: DataFrame) -> str:
-    """Digest of a file-backed frame's input files (path, size, modification time):
-    it changes whenever a file is added, removed or rewritten."""
-    import hashlib
-    spark = df.sparkSession
-    entries = []
-    for path in sorted(df.inputFiles()):
-        fs, p = _hadoop(spark, path)
-        status = fs.getFileStatus(p)
-        entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:32]
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """Digest of the files at ``source`` (path, size, modification time): it changes whenever
+    a file is added, removed or rewritten."""
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    r = _files(spark, source).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("size"),
+                                  F.coalesce(F.bit_xor(of_file), F.lit(0)).alias("h")).first()
+    return f"{r.n}-{r.size}-{r.h & (1 << 64) - 1:016x}"
 
 
-def record_source(spark: SparkSession, target: str, fingerprint: str) -> None:
-    """Note that the current version of ``target`` was built from ``fingerprint``."""
-    version = current_path(spark, target).rsplit("/", 1)[-1]
+def record_source(spark: SparkSession, target: str, version_path: str, fingerprint: str) -> None:
+    """Note that the version of ``target`` at ``version_path`` was built from ``fingerprint``."""
+    version = version_path.rsplit("/", 1)[-1]
     fs, marker = _hadoop(spark, f"{target.rstrip('/')}/_sources/{fingerprint}-{version}")
     fs.create(marker, False).close()
 
@@ -128,25 +135,14 @@ def built_from(spark: SparkSession, target: str, fingerprint: str) -> bool:
     return bool(fs.exists(marker))
 
 
-@dataclass(frozen=True)
-class Audit:
-    rows: int
-    columns: int
-    bytes: int
-
-
-def load_audit(df: DataFrame) -> DataFrame:
-    """One row: rows, columns and bytes of a file-backed table.
-
-    rows counts stored rows; columns is the stored column count; bytes sums the size
-    of each data file holding rows once. One distributed pass: rows are counted per
-    file, then the per-file counts and sizes are summed.
-    """
-    per_file = (df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-                .groupBy("f", "s").agg(F.count(F.lit(1)).alias("n")))
-    totals = per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                          F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("bytes"))
-    return totals.select("rows", F.lit(len(df.columns)).cast("int").alias("columns"), "bytes")
+def load_audit(spark: SparkSession, path: str) -> DataFrame:
+    """One row: rows, columns and bytes of the table stored at ``path``. Every data file
+    counts once towards the bytes, also one without rows."""
+    df = spark.read.parquet(path)
+    parts = df.agg(F.count(F.lit(1)).alias("rows"), F.lit(0).cast("bigint").alias("bytes")).union(
+        _files(spark, path).agg(F.lit(0).cast("bigint"), F.sum("length")))
+    return parts.agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).select(
+        "rows", F.lit(len(df.columns)).cast("int").alias("columns"), "bytes")
 
 
 def sql_over_table(spark: SparkSession, tables: Mapping[str, DataFrame | str], query: str,

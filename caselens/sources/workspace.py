@@ -8,6 +8,7 @@ own, registered as its checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -34,6 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_location(spark: SparkSession, name: str, source: str) -> str:
+    """The folder for what is built from ``source`` under ``name``: the same in every
+    application that has the same ``spark.checkpoint.dir``. (Spark's own checkpoint folder is
+    a new one below it each time.)"""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -25,10 +25,16 @@ from caselens.plans import preset as P
 from caselens.streaming.sinks import BatchLog
 
 
+#: Paces a backlog: files beyond it wait for the next micro-batch.
+BYTES_PER_BATCH = 64 << 30
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (optionally only names matching ``pattern``)."""
     reader = spark.readStream.schema(schema)
+    if not max_files_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -148,17 +154,18 @@ def quarantine_bad_rows(stream: DataFrame, accepted: str, quarantined: str, chec
     """Route every arriving row to exactly one of two logs: accepted rows unchanged,
     bad rows with their reason."""
     ok_log, bad_log = BatchLog(accepted), BatchLog(quarantined)
+    names = {c.lower(): c for c in stream.columns}
     types = {f.name.lower(): f.dataType for f in stream.schema.fields}
     reason = "__reason"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        low = lowercase_columns(batch)
-        tagged = low.withColumn(reason, bad_row_reason(F.col(P.KEY), F.col("dt_notific"), types["dt_notific"]))
+        key, notified = (F.col(names[c]) for c in (P.KEY, "dt_notific"))
+        tagged = batch.withColumn(reason, bad_row_reason(key, notified, types["dt_notific"]))
         tagged = tagged.persist()
         try:
             ok_log.write(tagged.filter(F.col(reason).isNull()).drop(reason), batch_id)
             bad_log.write(tagged.filter(F.col(reason).isNotNull()).select(
-                P.KEY, "dt_notific", F.col(reason).alias("reason")), batch_id)
+                key.alias(P.KEY), notified.alias("dt_notific"), F.col(reason).alias("reason")), batch_id)
         finally:
             tagged.unpersist()
 

@@ -38,7 +38,7 @@ def test_failed_write_keeps_previous_table(spark, scratch):
 
 def test_load_audit_counts_rows_columns_files(spark, scratch):
     spark.range(0, 100, 1, 4).selectExpr("id", "id * 2 AS y").write.parquet(f"{scratch}/a")
-    a = load_audit(spark.read.parquet(f"{scratch}/a")).first()
+    a = load_audit(spark, f"{scratch}/a").first()
     import os
     size = sum(os.path.getsize(os.path.join(f"{scratch}/a", f)) for f in os.listdir(f"{scratch}/a")
                if f.endswith(".parquet"))
