@@ -37,8 +37,7 @@ NO_WORD = r"""[ \t\n\r\x0B\f.,;:!?"'()]+"""
 
 @dataclass(frozen=True)
 class Classifier:
-    """Naive Bayes over the words that a text holds: per domain the log of its share, and per
-    word hash the logs of how many of the domain's documents hold it."""
+    """Bernoulli naive Bayes: per domain a start value, and per word hash what it adds."""
 
     start: tuple[float, ...]
     words: dict[int, tuple[float, ...]]
@@ -88,7 +87,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     clear = counts.filter(F.col("all") >= 5).withColumn("clarity", F.greatest(*map(clarity, range(len(DOMAINS)))))
     found = clear.filter(F.col("clarity") >= CLEAR).orderBy(F.desc("clarity"), "word").limit(MAX_WORDS).collect()
     start = [math.log((n + 1) / (total + len(DOMAINS))) for n in docs_in]
-    words = {r.word: tuple(math.log((r[f"in_{k}"] + 0.5) / (n + 1)) for k, n in enumerate(docs_in)) for r in found}
+    words = {}
+    for r in found:
+        rates = [(r[f"in_{k}"] + 0.5) / (n + 1) for k, n in enumerate(docs_in)]
+        start = [s + math.log(1 - p) for s, p in zip(start, rates)]
+        words[r.word] = tuple(math.log(p / (1 - p)) for p in rates)
     return Classifier(tuple(start), words)
 
 
