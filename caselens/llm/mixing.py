@@ -1,6 +1,6 @@
 """Sampling rates that bring a corpus to target weights of its domains.
 
-A document belongs to domains softly: a naive Bayes classifier, trained on a labelled table,
+A document belongs to domains softly: logistic regression, trained on a labelled table,
 gives its posterior for each. Rates then solve a least-squares problem: with ``t`` tokens
 and posteriors ``p`` per document, find rates ``r >= 0`` such that the expected tokens of
 each domain, the sum of ``r * t * p``, match the target. Each step of projected gradient
@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +27,22 @@ from caselens.llm.tables import staged
 
 DOMAINS = ("good", "poor", "toxic")
 #: Shares of the mixed corpus's tokens.
-WEIGHTS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+WEIGHTS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
 SAMPLE_DOCS = 20_000
 #: Words the classifier may use, and by how many standard errors a domain's rate of a word
 #: must differ from the rate elsewhere.
-MAX_WORDS, CLEAR = 2_000, 5.0
-STEPS, TOLERANCE = 50, 1e-3
+MAX_WORDS, CLEAR = 500, 5.0
+#: Strength of the penalty on large weights, and passes over the labelled documents at most.
+PENALTY, PASSES = 1e-5, 40
+#: Descent ends after so many steps, or once a step moves no domain by this share of all tokens.
+STEPS, TOLERANCE = 50, 1e-4
 #: Single characters only: the regex engine looks those up in a table, unlike ranges.
-NO_WORD = r"""[ \t\n\r\x0B\f.,;:!?"'()]+"""
+NO_WORD = r"""[ \t\n\r\x0B\f.,;:!?"'()#*$%&|<>]+"""
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Bernoulli naive Bayes: per domain a start value, and per word hash what it adds."""
+    """Logistic regression: per domain a start value, and per word hash what it adds."""
 
     start: tuple[float, ...]
     words: dict[int, tuple[float, ...]]
@@ -48,18 +53,27 @@ def domain(quality: Column, toxic: Column) -> Column:
     return F.when(toxic == 1, 2).when((toxic == 0) & (quality == 0), 1).when((toxic == 0) & (quality == 1), 0)
 
 
-def _style(name: str, text: Column, marks: str) -> Column:
-    """A made-up word for the share of ``marks`` in a text, in tenths."""
+def _tenth(share: Column) -> Column:
+    return F.coalesce(F.ceil(10 * share), F.lit(0)).cast("string")
+
+
+def _marked(text: Column, marks: str) -> Column:
+    """In tenths, rounded up, how much of a text its ``marks`` are."""
     length = F.char_length(text)
-    marked = length - F.char_length(F.regexp_replace(text, marks, ""))
-    return F.concat(F.lit(f"{name} "), F.floor(F.coalesce(F.try_divide(10 * marked, length), F.lit(0))).cast("string"))
+    return _tenth(F.try_divide(length - F.char_length(F.regexp_replace(text, marks, "")), length))
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of a text's lower-case words, and of how much of it is capitals and symbols."""
-    words = F.concat(F.split(F.lower(text), NO_WORD),
-                     F.array(_style("capitals", text, "[A-Z]+"), _style("symbols", text, "[#*$%&|<>!]+")))
-    return F.transform(words, lambda w: F.xxhash64(w))
+    """Hashes of a text's lower-case words."""
+    return F.transform(F.split(F.lower(text), NO_WORD), lambda w: F.xxhash64(w))
+
+
+def style_hashes(text: Column, hashes: Column) -> Column:
+    """Made-up words for how much of a text is capitals, symbols and words said twice in a row."""
+    again = F.zip_with(F.slice(hashes, 2, F.size(hashes)), hashes, lambda a, b: a == b)
+    repeated = F.try_divide(F.size(F.filter(again, lambda same: same)), F.size(hashes))
+    return F.array(*(F.xxhash64(F.lit(name), tenth) for name, tenth in (
+        ("capitals", _marked(text, "[A-Z]+")), ("symbols", _marked(text, "[#*$%&|<>!]+")), ("repeated", _tenth(repeated)))))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Classifier:
@@ -71,9 +85,28 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     chosen = named.filter(F.pmod(F.xxhash64("labelled"), F.lit(1 << 30)) <= int(share * (1 << 30)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         chosen, F.col("doc_id") == F.col("labelled"))
-    seen = staged(texts.select("domain", F.array_distinct(word_hashes(F.col("text"))).alias("words")), "labelled-words")
-    held = {r.domain: r["count"] for r in seen.groupBy("domain").count().collect()}
-    docs_in = [held.get(k, 0) for k in range(len(DOMAINS))]
+    held = bound(word_hashes(F.col("text")), lambda h: F.array_distinct(F.concat(h, style_hashes(F.col("text"), h))))
+    seen = staged(texts.select("domain", held.cast("array<string>").alias("words")), "labelled-words")
+    found = {r.domain: r["count"] for r in seen.groupBy("domain").count().collect()}
+    docs_in = [found.get(k, 0) for k in range(len(DOMAINS))]
+    total = sum(docs_in)
+    prior = tuple(math.log((n + 1) / (total + len(DOMAINS))) for n in docs_in)
+    words = telling_words(seen, docs_in)
+    if not words:
+        return Classifier(prior, {})
+    marked = CountVectorizerModel.from_vocabulary(words, "words", "held").setBinary(True)
+    model = LogisticRegression(featuresCol="held", labelCol="domain", family="multinomial", maxIter=PASSES,
+                               regParam=PENALTY, standardization=False).fit(marked.transform(seen))
+    weights, start = model.coefficientMatrix.toArray(), list(model.interceptVector)
+    # Domains after the last one seen have no weights.
+    absent = len(DOMAINS) - len(start)
+    start += [min(start) + p for p in prior[len(start):]]
+    return Classifier(tuple(map(float, start)),
+                      {int(w): (*map(float, weights[:, i]), *[0.0] * absent) for i, w in enumerate(words)})
+
+
+def telling_words(seen: DataFrame, docs_in: list[int]) -> list[str]:
+    """Words that documents of one domain hold clearly more or less often than the others."""
     total = sum(docs_in)
     counts = seen.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("all"), *(F.count_if(F.col("domain") == k).alias(f"in_{k}") for k in range(len(DOMAINS))))
@@ -85,14 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
         return gap / F.sqrt(mean * (1 - mean) * (1 / n + 1 / rest) + 1e-12)
 
     clear = counts.filter(F.col("all") >= 5).withColumn("clarity", F.greatest(*map(clarity, range(len(DOMAINS)))))
-    found = clear.filter(F.col("clarity") >= CLEAR).orderBy(F.desc("clarity"), "word").limit(MAX_WORDS).collect()
-    start = [math.log((n + 1) / (total + len(DOMAINS))) for n in docs_in]
-    words = {}
-    for r in found:
-        rates = [(r[f"in_{k}"] + 0.5) / (n + 1) for k, n in enumerate(docs_in)]
-        start = [s + math.log(1 - p) for s, p in zip(start, rates)]
-        words[r.word] = tuple(math.log(p / (1 - p)) for p in rates)
-    return Classifier(tuple(start), words)
+    found = clear.filter(F.col("clarity") >= CLEAR).orderBy(F.desc("clarity"), "word").limit(MAX_WORDS)
+    return [r.word for r in found.collect()]
 
 
 def posteriors(hashes: Column, model: Classifier) -> Column:
@@ -130,12 +157,11 @@ def fit_rates(members: DataFrame, weights: dict[str, float]) -> Column:
     total = present[0] / weights[DOMAINS[0]]
     target = [total * weights[d] for d in DOMAINS]
     steps: list[list[float]] = []
-    now = present
-    while len(steps) < STEPS:
-        if all(abs(n - t) <= TOLERANCE * t or not p for n, t, p in zip(now, target, present)):
-            break
+    now, moved = present, total
+    while len(steps) < STEPS and moved > TOLERANCE * total:
         steps.append([(n - t) / p if p else 0.0 for n, t, p in zip(now, target, present)])
-        now = held(rate_after(steps))
+        before, now = now, held(rate_after(steps))
+        moved = max(abs(n - b) for n, b in zip(now, before))
     return rate_after(steps)
 
 
@@ -145,7 +171,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     meet the rate on average."""
     model = train(docs, labels)
     scored = docs.select("doc_id", bound(word_hashes(F.coalesce("text", F.lit(""))), lambda hashes: F.struct(
-        F.size(hashes).cast("long").alias("n_tokens"), posteriors(hashes, model).alias("p"))).alias("s"))
+        F.size(hashes).cast("long").alias("n_tokens"),
+        posteriors(F.concat(hashes, style_hashes(F.coalesce("text", F.lit("")), hashes)), model).alias("p"))).alias("s"))
     members = staged(scored.select("doc_id", "s.n_tokens", *(F.col("s.p")[k].alias(f"p_{d}")
                                                              for k, d in enumerate(DOMAINS))), "domain-members")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)

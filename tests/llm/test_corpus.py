@@ -53,15 +53,39 @@ def labelled(spark, words):
 
 def test_mixing_meets_targets(labelled):
     docs, labels = labelled
-    rates = mixing.mixing_rates(docs, labels).join(docs.select("doc_id", "kind"), "doc_id")
+    weights = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+    rates = mixing.mixing_rates(docs, labels, weights).join(docs.select("doc_id", "kind"), "doc_id")
     best = F.expr("CASE greatest(p_good, p_poor, p_toxic) WHEN p_good THEN 'good' WHEN p_poor THEN 'poor' ELSE 'toxic' END")
     assert rates.filter("doc_id % 2 = 1").filter(best == F.col("kind")).count() >= 294
     sums = rates.agg(*(F.sum(F.expr(f"rate * n_tokens * p_{d}")).alias(d) for d in mixing.DOMAINS)).first().asDict()
-    for name, weight in mixing.WEIGHTS.items():
+    for name, weight in weights.items():
         assert sums[name] / sum(sums.values()) == pytest.approx(weight, rel=0.01)
     assert rates.filter("rate < 0").count() == 0
 
 
+def test_mixing_keeps_good_texts_of_any_language(spark):
+    """Short and long texts of two languages: most lack the words that mark the other one."""
+    r = random.Random(5)
+    tongues = [["".join(r.choice(letters) for _ in range(r.randint(2, 7))) for _ in range(300)]
+               for letters in ("abcdefgh", "opqrstuv")]
+
+    def text(i):
+        said = r.choices(tongues[i % 8 == 0], k=r.choice((12, 60, 400)))
+        if i % 10 == 1:
+            said = [w + r.choice(("&&&", "***", "###")) for w in said]
+        if i % 10 == 2:
+            said.insert(r.randrange(len(said)), r.choice(("insultone", "insulttwo")))
+        return " ".join(said)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1500)], "doc_id long, text string")
+    labels = docs.filter("doc_id % 3 > 0").selectExpr(
+        "doc_id", "int(doc_id % 10 != 1) AS quality", "int(doc_id % 10 = 2) AS toxic")
+    copies = {r.doc_id: r.copies for r in mixing.mixing_rates(docs, labels).filter("doc_id % 3 = 0").collect()}
+    good = [n for i, n in copies.items() if i % 10 not in (1, 2)]
+    assert sum(n > 0 for n in good) >= 0.99 * len(good)
+    assert sum(n > 0 for i, n in copies.items() if i % 10 == 2) <= 2
+
+
 def test_mixing_odd_rows(spark, labelled):
     docs, labels = labelled
     odd = docs.union(spark.createDataFrame([(None, None, None, None), (None, "a", "b", "c"), (5, "again", None, None)],
