@@ -41,7 +41,7 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
         F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("pos", "line"))
     keys = lines.select("doc_id", "text_key", "pos", line_key(F.col("line")).alias("key"))
     return keys.filter(F.char_length("key") >= min_chars).select(
-        F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"), "doc_id", "text_key", "pos")
+        F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "text_key", "pos")
 
 
 def _rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
