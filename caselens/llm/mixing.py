@@ -28,6 +28,8 @@ from caselens.llm.tables import staged
 DOMAINS = ("good", "poor", "toxic")
 #: Shares of the mixed corpus's tokens.
 WEIGHTS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
+#: How often a domain's text is repeated at most, on average, to reach its share.
+REPEATS = 4
 SAMPLE_DOCS = 20_000
 #: Words the classifier may use, and by how many standard errors a domain's rate of a word
 #: must differ from the rate elsewhere.
@@ -146,16 +148,17 @@ def rate_after(steps: list[list[float]]) -> Column:
 
 def fit_rates(members: DataFrame, weights: dict[str, float]) -> Column:
     """Rates that make the expected tokens of ``members`` (n_tokens and p_<domain>) match
-    ``weights``, in a corpus in which the first domain keeps its tokens. Errors are weighed
-    by the inverse of a domain's present tokens and steps by a document's length. The largest
-    curvature is then 1, so full steps always descend."""
+    ``weights``, in a corpus in which the first domain keeps its tokens. A domain too scarce
+    for its share is repeated REPEATS times and no more, or a few texts would fill the share
+    with copies. Errors are weighed by the inverse of a domain's present tokens and steps by a
+    document's length. The largest curvature is then 1, so full steps always descend."""
     def held(rate: Column) -> list[float]:
         sums = members.agg(*(F.sum(rate * F.col("n_tokens") * F.col(f"p_{d}")).alias(d) for d in DOMAINS)).first()
         return [sums[d] or 0.0 for d in DOMAINS]
 
     present = held(F.lit(1.0))
     total = present[0] / weights[DOMAINS[0]]
-    target = [total * weights[d] for d in DOMAINS]
+    target = [min(total * weights[d], REPEATS * p) for d, p in zip(DOMAINS, present)]
     steps: list[list[float]] = []
     now, moved = present, total
     while len(steps) < STEPS and moved > TOLERANCE * total:

@@ -86,6 +86,16 @@ def test_mixing_keeps_good_texts_of_any_language(spark):
     assert sum(n > 0 for i, n in copies.items() if i % 10 == 2) <= 2
 
 
+def test_mixing_repeats_a_scarce_domain_few_times_and_keeps_the_rest(spark):
+    rows = [(i, 100, 0.0, 1.0, 0.0) if i == 0 else (i, 100, 1.0, 0.0, 0.0) if i % 10 else (i, 100, 0.0, 0.0, 1.0)
+            for i in range(2000)]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, p_good double, p_poor double, p_toxic double")
+    rate = mixing.fit_rates(members, {"good": 0.98, "poor": 0.02, "toxic": 0.0})
+    rates = {r.doc_id: r.rate for r in members.select("doc_id", rate.alias("rate")).collect()}
+    assert rates[0] == pytest.approx(mixing.REPEATS)
+    assert all(rates[i] == pytest.approx(1.0 if i % 10 else 0.0) for i in range(1, 2000))
+
+
 def test_mixing_odd_rows(spark, labelled):
     docs, labels = labelled
     odd = docs.union(spark.createDataFrame([(None, None, None, None), (None, "a", "b", "c"), (5, "again", None, None)],
