@@ -1,15 +1,12 @@
 """Documents that hold items of a benchmark.
 
-An item of ``n`` words can only stand in a document where a window of ``n`` words looks like
-it. Windows and items get a SimHash of their five-word shingles. Fingerprints are cut into
-one block more than the radius, so two within the radius agree in a whole block, and a join
-on blocks finds every such pair. The pairs are then confirmed by the exact similarity of
-their shingles, each weighted by how often it stands there.
+A document holds an item of ``n`` words if one of its windows of ``n`` words is similar enough
+to it, or the whole text if that is shorter. The similarity is that of their five-word
+shingles, where repeats count.
 
-Windows are only laid near words that could begin an item. Shingles at every fourth word are
-looked up among those of all items: a window similar enough to pass shares a longer stretch
-with the item than that, so none is missed. A fingerprint is read off running sums of the
-shingles' bits, sixteen numbers per word that hold four counters each.
+Shingles at every fourth word are looked up among those of all items. A window similar enough
+to pass shares so many shingles with the item that some of them are always looked up. So every
+window that holds enough of those found is compared, wherever it begins, and none is missed.
 
 Everything is built-in DataFrame functions. Texts are compared as lower-case words without
 punctuation. Null texts and null ids match nothing, and items of fewer than eight words are
@@ -26,16 +23,9 @@ from caselens.llm.tables import staged, text_key
 
 SHINGLE, MIN_WORDS = 5, 8
 SIMILARITY = 0.8
-BLOCKS = 8
-#: Most bits in which fingerprints may differ and still agree in one of the blocks.
-RADIUS = BLOCKS - 1
+#: Every so many words a shingle is looked up. That finds all windows at SIMILARITY or above.
 STRIDE = 4
-#: Words before the first shingle found in which an item may have begun: those between two
-#: looked-up shingles, and those that one changed word spoils.
-SLACK = STRIDE - 1 + SHINGLE
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Four counters of 16 bits in each of 16 numbers count the 64 bits of hashes.
-LANES, ONES, HALF = 16, 0x0001000100010001, 1 << 14
 
 
 def words_of(text: Column) -> Column:
@@ -49,102 +39,91 @@ def shingles(words: Column, stride: int = 1) -> Column:
         lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))).otherwise(F.array().cast("array<long>"))
 
 
-def running_counts(hashes: Column) -> Column:
-    """Counters of set bits before each hash, and after the last."""
-    lanes = lambda h: F.array(*(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES)) for k in range(LANES)))
-    zero = F.array(*(F.lit(0).cast("long") for _ in range(LANES)))
-    return F.aggregate(hashes, F.array(zero), lambda acc, h: F.concat(
-        acc, F.array(F.zip_with(F.element_at(acc, -1), lanes(h), lambda a, b: a + b))))
-
-
-def simhash(counts: Column, first: Column, n: Column) -> Column:
-    """Fingerprint of ``n`` hashes from number ``first`` on: bits set in over half of them."""
-    over_half = (F.lit(HALF - 1) - F.floor(n / 2)).cast("long") * F.lit(ONES)
-    before, after = F.element_at(counts, first + 1), F.element_at(counts, first + n + 1)
-    bits = F.lit(0).cast("long")
-    for k in range(LANES):
-        reached = F.shiftrightunsigned(after[k] - before[k] + over_half, 14).bitwiseAND(F.lit(ONES))
-        bits = bits.bitwiseOR(F.shiftleft(reached, k))
-    return bits
-
-
-def block_values(fingerprint: Column) -> Column:
-    width = 64 // BLOCKS
-    return F.array(*(F.shiftrightunsigned(fingerprint, b * width).bitwiseAND(F.lit((1 << width) - 1))
-                     for b in range(BLOCKS)))
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two lists of hashes in which repeats count."""
+    times = lambda xs, x: F.size(xs) - F.size(F.array_remove(xs, x))
+    shared = F.when(F.size(F.array_distinct(b)) == F.size(b), F.size(F.array_intersect(a, b))).otherwise(F.aggregate(
+        F.array_distinct(b), F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x))))
+    return bound(shared, lambda n: n / (F.size(a) + F.size(b) - n))
 
 
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two lists of hashes in which repeats count. The n-th time a
-    hash stands in a list is told apart from the others."""
-    numbered = lambda xs: F.transform(xs, lambda x, i: F.struct(x.alias("x"), F.size(
-        F.filter(F.slice(xs, 1, i), lambda y: y == x)).alias("n")))
-    return F.size(F.array_intersect(numbered(a), numbered(b))) / F.size(F.array_union(numbered(a), numbered(b)))
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many of 64 bits the SimHashes of two lists of hashes differ."""
+    mostly = lambda xs, bit: 2 * F.size(F.filter(xs, lambda h: F.getbit(h, bit) == 1)) > F.size(xs)
+    return F.size(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: mostly(a, bit) != mostly(b, bit)))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, n_words, hashes, item_fp) of every item that is long enough."""
-    items = staged(benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
-        "item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS).select(
-        "item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("hashes")), "benchmark-shingles")
-    return staged(items.select("item_id", "n_words", "hashes", bound(running_counts(F.col("hashes")), lambda c: simhash(
-        c, F.lit(0), F.size("hashes"))).alias("item_fp")), "benchmark-items")
-
-
-def places_to_look(docs: DataFrame, items: DataFrame, longest: int) -> DataFrame:
-    """(doc_id, text_key, at, hashes): the shingles from word ``at`` on, wherever a stretch of
-    shingles known from an item begins."""
-    known = staged(items.select(F.explode("hashes").alias("h")).distinct(), "known-shingles")
+    """(item_id, item_key, n_words, item_hashes) of every item that is long enough. The key
+    tells apart items that share an id."""
+    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
+        "item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
+    return staged(items.select("item_id", F.xxhash64("words").alias("item_key"), F.size("words").alias("n_words"),
+                               shingles(F.col("words")).alias("item_hashes")).distinct(), "benchmark-items")
+
+
+def starts_to_compare(seen: Column, size: Column, stride: int, similarity: float) -> Column:
+    """Ranges (first, last) of the places where a window of ``size`` shingles holds enough of
+    those found at the sorted places ``seen``. Each range ends at the first one held."""
+    # A window may lack this share of its shingles, and one in ``stride`` is looked up.
+    lacking = (1 - similarity) / (1 + similarity)
+    share = min(1 / stride - lacking, similarity / stride)
+    enough = F.greatest(F.lit(1), F.ceil(size * share - (stride - 1) / stride - 1e-9).cast("int"))
+
+    def ranges(n: Column) -> Column:
+        before = lambda i: F.when(i > 1, F.try_element_at(seen, i - 1) + 1).otherwise(0)
+        return F.when(F.size(seen) >= n, F.transform(F.sequence(F.lit(1), F.size(seen) - n + 1), lambda i: F.struct(
+            F.greatest(before(i), F.element_at(seen, i + n - 1) - size + 1).alias("first"),
+            F.element_at(seen, i).alias("last"))))
+
+    return F.filter(bound(enough, ranges), lambda r: r["first"] <= r["last"])
+
+
+def places_to_look(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, item_id, item_key, first, n_starts, hashes): the shingles from word ``first`` on
+    that windows beginning at the next ``n_starts`` words hold."""
+    known = staged(items.select("item_id", "item_key", F.size("item_hashes").alias("size"), F.explode(
+        F.array_distinct("item_hashes")).alias("h")), "known-shingles")
+    shortest = known.agg(F.min("size")).first()[0] or STRIDE
+    stride = min(STRIDE, shortest) if similarity >= SIMILARITY else 1
     rows = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id"), text_key().alias("text_key"), "text")
     sampled = rows.select("doc_id", "text_key", F.posexplode(
-        bound(words_of(F.col("text")), lambda w: shingles(w, STRIDE))).alias("pos", "h"))
-    found = sampled.join(known, "h", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("seen"))
-    begun = found.select("doc_id", "text_key", F.array_except("seen", F.transform("seen", lambda p: p + 1)).alias("begun"))
+        bound(words_of(F.col("text")), lambda w: shingles(w, stride))).alias("pos", "h"))
+    found = sampled.join(known, "h").groupBy("doc_id", "text_key", "item_id", "item_key", "size").agg(
+        F.sort_array(F.collect_set(F.col("pos") * stride)).alias("seen"))
+    ranges = found.select("doc_id", "text_key", "item_id", "item_key", "size", F.explode(
+        starts_to_compare(F.col("seen"), F.col("size"), stride, similarity)).alias("r"))
+    wanted = staged(ranges.groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("item_id", "item_key", "size", "r.first", "r.last")).alias("wanted")), "places")
 
-    def cut(words: Column) -> Column:
-        first = lambda p: F.greatest(p * STRIDE - SLACK, F.lit(0))
-        return F.transform("begun", lambda p: F.struct(first(p).alias("at"), F.slice(
-            words, first(p) + 1, F.lit(longest + SLACK)).alias("words")))
+    def cut(hashes: Column) -> Column:
+        n_starts = lambda p: F.least(p["last"], F.greatest(F.size(hashes) - p["size"], F.lit(0))) - p["first"] + 1
+        return F.transform(F.filter("wanted", lambda p: n_starts(p) > 0), lambda p: F.struct(
+            p["item_id"].alias("item_id"), p["item_key"].alias("item_key"), p["first"].alias("first"),
+            n_starts(p).alias("n_starts"), F.slice(hashes, p["first"] + 1, n_starts(p) + p["size"] - 1).alias("hashes")))
 
-    near = rows.join(begun, ["doc_id", "text_key"]).select(
-        "doc_id", "text_key", F.explode(bound(words_of(F.col("text")), cut)).alias("place"))
-    return staged(near.select("doc_id", "text_key", "place.at", bound(F.col("place.words"), lambda w: shingles(w)).alias("hashes")),
-                  "places")
+    return rows.join(wanted, ["doc_id", "text_key"]).select("doc_id", F.explode(
+        bound(bound(words_of(F.col("text")), lambda w: shingles(w)), cut)).alias("place")).select("doc_id", "place.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item it holds, at its best place: doc_id, item_id,
-    first_word, n_words, differing_bits and similarity. Clean documents have no row."""
+    first_word, n_words, differing_bits (of their SimHashes) and similarity. Clean documents
+    have no row."""
     items = benchmark_items(benchmark)
-    lengths = [r.n_words for r in items.select("n_words").distinct().orderBy("n_words").collect()]
-    places = places_to_look(docs, items, max(lengths, default=MIN_WORDS))
-
-    def windows(counts: Column) -> Column:
-        sizes = F.array(*map(F.lit, lengths)).cast("array<int>")
-        fits = lambda skip: F.filter(sizes, lambda n: skip + n - (SHINGLE - 1) < F.size(counts))
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(SLACK)), lambda skip: F.transform(
-            fits(skip), lambda n: F.struct(skip.alias("skip"), n.alias("n_words"), simhash(
-                counts, skip, n - (SHINGLE - 1)).alias("fp")))))
-
-    laid = places.select("doc_id", "text_key", "at", F.explode(
-        bound(running_counts(F.col("hashes")), windows)).alias("w")).select("doc_id", "text_key", "at", "w.*")
-    by_block = laid.select("*", F.posexplode(block_values(F.col("fp"))).alias("block", "bits"))
-    item_blocks = items.select("item_id", "n_words", "item_fp", F.posexplode(
-        block_values(F.col("item_fp"))).alias("block", "bits"))
-    apart = F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp")))
-    pairs = by_block.join(item_blocks, ["n_words", "block", "bits"]).withColumn("differing_bits", apart).filter(
-        F.col("differing_bits") <= RADIUS).select(
-        "doc_id", "text_key", "at", "skip", "item_id", "differing_bits").distinct()
-    compared = pairs.join(places, ["doc_id", "text_key", "at"]).join(
-        items.select("item_id", "n_words", F.col("hashes").alias("item_hashes")), "item_id")
-    window = F.slice("hashes", F.col("skip") + 1, F.size("item_hashes"))
-    scored = compared.withColumn("similarity", weighted_similarity(window, F.col("item_hashes"))).filter(
-        F.col("similarity") >= similarity)
-    best = F.max(F.struct("similarity", (-F.col("at") - F.col("skip")).alias("place"), "n_words", "differing_bits"))
-    return scored.groupBy("doc_id", "item_id").agg(best.alias("b")).select(
+    compared = places_to_look(docs, items, similarity).join(items, ["item_id", "item_key"])
+    window = lambda skip: F.slice("hashes", skip + 1, F.size("item_hashes"))
+    best = F.array_max(F.transform(F.sequence(F.lit(0), F.col("n_starts") - 1), lambda skip: F.struct(
+        weighted_similarity(window(skip), F.col("item_hashes")).alias("similarity"), (-skip).alias("place"))))
+    scored = staged(compared.withColumn("b", best).filter(F.col("b.similarity") >= similarity).select(
+        "doc_id", "item_id", "n_words", "item_hashes", "b.similarity", (F.col("b.place") - F.col("first")).alias("place"),
+        window(-F.col("b.place")).alias("held")), "leaks")
+    found = scored.groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("similarity", "place", "n_words", "held", "item_hashes")).alias("b"))
+    return found.select(
         "doc_id", "item_id", (-F.col("b.place")).cast("long").alias("first_word"), F.col("b.n_words").cast("long").alias("n_words"),
-        F.col("b.differing_bits").cast("int").alias("differing_bits"), "b.similarity")
+        differing_bits(F.col("b.held"), F.col("b.item_hashes")).alias("differing_bits"), "b.similarity")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

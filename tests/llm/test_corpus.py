@@ -1,6 +1,7 @@
 """Mixing, decontamination and page texts."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,36 @@ def test_leaks_are_found_and_clean_documents_left(spark, words):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_altered_items_are_found_as_by_comparing_every_window(spark, words):
+    """Words changed, dropped, added or moved at many places of invented items."""
+    r = random.Random(8)
+    items = [words(n).split() for n in (8, 9, 13, 14, 17, 22, 31, 40, 58, 59)]
+    items.append(items[6][:9] * 3)
+    texts = []
+    for i in range(440):
+        text = list(items[i % len(items)])
+        for _ in range(r.randint(0, 2)):
+            at = r.randrange(len(text))
+            text[at:at + r.randint(0, 1)] = r.choice(([], ["changed"], ["put", "in"]))
+        turn = r.choice((0, 0, 0, len(text) // 2))
+        around = r.choice((0, 3, 30))
+        texts.append([*words(r.randint(0, around)).split(), *text[turn:], *text[:turn], *words(r.randint(0, around)).split()])
+
+    shingles = lambda w: Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4))
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            for at in range(max(len(text) - len(item), 0) + 1):
+                a, b = shingles(text[at:at + len(item)]), shingles(item)
+                alike = (a & b).total() / (a | b).total()
+                if alike >= 0.8 and alike > expected.get((i, j), (0,))[0]:
+                    expected[i, j] = alike, at
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{key} long, text string")
+    leaks = decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(x.doc_id, x.item_id): (x.similarity, x.first_word) for x in leaks} == expected
+    assert sum(x.similarity < 1 for x in leaks) > 50 and max(x.differing_bits for x in leaks) > 7
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, words):
     """Invented documents of which every fifth holds a word that marks a made-up domain."""
