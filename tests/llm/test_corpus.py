@@ -68,6 +68,15 @@ def test_altered_items_are_found_as_by_comparing_every_window(spark, words):
     assert sum(x.similarity < 1 for x in leaks) > 50 and max(x.differing_bits for x in leaks) > 7
 
 
+def test_an_item_within_a_longer_item_is_found_on_its_own(spark, words):
+    """Invented question that the benchmark holds alone and after its passage."""
+    passage, question = words(35).split(), words(25).split()
+    benchmark = spark.createDataFrame([(0, " ".join(passage + question)), (1, " ".join(question))], "item_id long, text string")
+    docs = spark.createDataFrame([(n, " ".join((passage + question)[-n:])) for n in range(25, 52)], "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, benchmark).collect()
+    assert {x.doc_id: (x.item_id, x.first_word, x.similarity) for x in leaks} == {n: (1, n - 25, 1.0) for n in range(25, 52)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, words):
     """Invented documents of which every fifth holds a word that marks a made-up domain."""
