@@ -8,9 +8,11 @@ Shingles at every fourth word are looked up among those of all items. A window s
 to pass shares so many shingles with the item that some of them are always looked up. So every
 window that holds enough of those found is compared, wherever it begins, and none is missed.
 
+Items of fewer than five words have no shingle and must stand in the text word for word.
+
 Everything is built-in DataFrame functions. Texts are compared as lower-case words without
-punctuation. Null texts and null ids match nothing, and items of fewer than eight words are
-left out: a few common words are no leak.
+punctuation. In scripts written without spaces, such as Chinese or Thai, every character
+counts as a word. Null texts, null ids and items without words match nothing.
 """
 
 from __future__ import annotations
@@ -21,22 +23,27 @@ from pyspark.sql import functions as F
 from caselens.llm.arrays import bound
 from caselens.llm.tables import staged, text_key
 
-SHINGLE, MIN_WORDS = 5, 8
+SHINGLE = 5
 SIMILARITY = 0.8
 #: Every so many words a shingle is looked up. That finds all windows at SIMILARITY or above.
 STRIDE = 4
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A character of a script without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese), as
+#: group 1, or of its punctuation. All lie above the letters that the first part passes over.
+UNSPACED = (r"(?=[^\x00-\x{0DFF}])(?:([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}"
+            r"\x{3040}-\x{30FF}\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}"
+            r"\x{20000}-\x{3FFFF}])|[\x{3000}-\x{303F}\x{FF00}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}])")
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), NO_WORD), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), NO_WORD), "")
 
 
-def shingles(words: Column, stride: int = 1) -> Column:
-    """Hashes of the five-word shingles that begin at every ``stride``-th word."""
-    return F.when(F.size(words) >= SHINGLE, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1), F.lit(stride)),
-        lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))).otherwise(F.array().cast("array<long>"))
+def shingles(words: Column, stride: int = 1, length: int = SHINGLE) -> Column:
+    """Hashes of the ``length`` words that begin at every ``stride``-th word."""
+    return F.when(F.size(words) >= length, F.transform(
+        F.sequence(F.lit(1), F.size(words) - (length - 1), F.lit(stride)),
+        lambda i: F.xxhash64(F.slice(words, i, length)))).otherwise(F.array().cast("array<long>"))
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -54,12 +61,18 @@ def differing_bits(a: Column, b: Column) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_key, n_words, item_hashes) of every item that is long enough. The key
-    tells apart items that share an id."""
+    """(item_id, item_key, n_words, item_hashes) of every item. Short ones have one hash, of
+    all their words. The key tells apart items that share an id."""
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
-        "item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
+        "item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") > 0)
     return staged(items.select("item_id", F.xxhash64("words").alias("item_key"), F.size("words").alias("n_words"),
-                               shingles(F.col("words")).alias("item_hashes")).distinct(), "benchmark-items")
+                               F.when(F.size("words") < SHINGLE, F.array(F.xxhash64("words"))).otherwise(
+                                   shingles(F.col("words"))).alias("item_hashes")).distinct(), "benchmark-items")
+
+
+def with_text(docs: DataFrame) -> DataFrame:
+    return docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", text_key().alias("text_key"), "text")
 
 
 def starts_to_compare(seen: Column, size: Column, stride: int, similarity: float) -> Column:
@@ -86,8 +99,7 @@ def places_to_look(docs: DataFrame, items: DataFrame, similarity: float) -> Data
         F.array_distinct("item_hashes")).alias("h")), "known-shingles")
     shortest = known.agg(F.min("size")).first()[0] or STRIDE
     stride = min(STRIDE, shortest) if similarity >= SIMILARITY else 1
-    rows = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id"), text_key().alias("text_key"), "text")
+    rows = with_text(docs)
     sampled = rows.select("doc_id", "text_key", F.posexplode(
         bound(words_of(F.col("text")), lambda w: shingles(w, stride))).alias("pos", "h"))
     found = sampled.join(known, "h").groupBy("doc_id", "text_key", "item_id", "item_key", "size").agg(
@@ -107,11 +119,25 @@ def places_to_look(docs: DataFrame, items: DataFrame, similarity: float) -> Data
         bound(bound(words_of(F.col("text")), lambda w: shingles(w)), cut)).alias("place")).select("doc_id", "place.*")
 
 
+def short_items_held(docs: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, item_id, n_words, item_hashes, similarity, place, held) of the items in ``short``,
+    which have ``lengths`` words, that stand in a text word for word."""
+    placed = lambda hashes: F.transform(hashes, lambda h, at: F.struct(h.alias("h"), at.alias("at")))
+    runs = with_text(docs).select("doc_id", F.explode(bound(words_of(F.col("text")), lambda w: F.concat(
+        *(placed(shingles(w, length=n)) for n in lengths)))).alias("run")).select("doc_id", "run.*")
+    first = runs.join(short.withColumn("h", F.col("item_hashes")[0]), "h").groupBy("doc_id", "item_id", "n_words", "h").agg(
+        F.min("at").alias("at"))
+    return first.select("doc_id", "item_id", "n_words", F.array("h").alias("item_hashes"), F.lit(1.0).alias("similarity"),
+                        (-F.col("at")).alias("place"), F.array("h").alias("held"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item it holds, at its best place: doc_id, item_id,
     first_word, n_words, differing_bits (of their SimHashes) and similarity. Clean documents
     have no row."""
-    items = benchmark_items(benchmark)
+    every = benchmark_items(benchmark)
+    items, short = every.filter(F.col("n_words") >= SHINGLE), every.filter(F.col("n_words") < SHINGLE)
+    lengths = [r.n_words for r in short.select("n_words").distinct().collect()]
     compared = places_to_look(docs, items, similarity).join(items, ["item_id", "item_key"])
     window = lambda skip: F.slice("hashes", skip + 1, F.size("item_hashes"))
     best = F.array_max(F.transform(F.sequence(F.lit(0), F.col("n_starts") - 1), lambda skip: F.struct(
@@ -119,6 +145,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     scored = staged(compared.withColumn("b", best).filter(F.col("b.similarity") >= similarity).select(
         "doc_id", "item_id", "n_words", "item_hashes", "b.similarity", (F.col("b.place") - F.col("first")).alias("place"),
         window(-F.col("b.place")).alias("held")), "leaks")
+    if lengths:
+        scored = scored.unionByName(short_items_held(docs, short, lengths))
     found = scored.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", "place", "n_words", "held", "item_hashes")).alias("b"))
     return found.select(

@@ -77,6 +77,18 @@ def test_an_item_within_a_longer_item_is_found_on_its_own(spark, words):
     assert {x.doc_id: (x.item_id, x.first_word, x.similarity) for x in leaks} == {n: (1, n - 25, 1.0) for n in range(25, 52)}
 
 
+def test_short_items_and_scripts_without_spaces(spark, words):
+    """Invented questions of one to seven words, and Chinese, Japanese and Thai ones."""
+    items = ["Photosynthesis?", "who wrote hamlet", "what is the capital of peru", "how many legs has a spider, then",
+             "水在标准大气压下的沸点是多少摄氏度", "日本で一番高い山の名前は何ですか。", "เมืองหลวงของประเทศไทยคือเมืองใด"]
+    texts = [f"{words(n)} {item.upper()} {words(6)}" for n, item in enumerate(items[:4])]
+    texts += [f"请回答：{items[4]}？谢谢", f"問題「{items[5]}」と聞いた", f"ถาม{items[6]}ครับ", "who wrote of hamlet", "水在哪里", words(50)]
+    frame = lambda rows, key: spark.createDataFrame([*enumerate(rows)], f"{key} long, text string")
+    leaks = decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(x.doc_id, x.item_id, x.similarity) for x in leaks} == {(n, n, 1.0) for n in range(7)}
+    assert {x.doc_id: x.first_word for x in leaks} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 2, 6: 3}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, words):
     """Invented documents of which every fifth holds a word that marks a made-up domain."""
