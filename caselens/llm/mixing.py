@@ -8,8 +8,9 @@ descent sends one sum per domain to the driver; the rates themselves stay expres
 
 Domains come from two flags of the labelled table: ``good``, ``poor`` (low quality) and
 ``toxic``. Everything is built-in DataFrame functions. A null text has no words, and so the
-posteriors of one. Labels with nulls or without a document teach nothing; without any
-labels, all domains are equally likely. Every row gets a rate, whatever its id.
+posteriors of one. Labels with nulls or without a document teach nothing; if
+nothing tells the domains apart, as without any labels, every document has the rate 1 and is
+taken once. Every row gets a rate, whatever its id.
 """
 
 from __future__ import annotations
@@ -171,7 +172,7 @@ def fit_rates(members: DataFrame, weights: dict[str, float]) -> Column:
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """Per row: doc_id, n_tokens (words), the posterior of each domain, its sampling rate,
     and copies: the rate rounded up or down at random, by a hash of the id, so that copies
-    meet the rate on average."""
+    meet the rate on average. If no domain could be learned, every rate is 1."""
     model = train(docs, labels)
     scored = docs.select("doc_id", bound(word_hashes(F.coalesce("text", F.lit(""))), lambda hashes: F.struct(
         F.size(hashes).cast("long").alias("n_tokens"),
@@ -179,7 +180,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
     members = staged(scored.select("doc_id", "s.n_tokens", *(F.col("s.p")[k].alias(f"p_{d}")
                                                              for k, d in enumerate(DOMAINS))), "domain-members")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    return members.withColumn("rate", fit_rates(members, weights)).withColumn(
+    rate = fit_rates(members, weights) if model.words else F.lit(1.0)
+    return members.withColumn("rate", rate).withColumn(
         "copies", F.floor(F.col("rate") + chance).cast("int"))
 
 

@@ -161,6 +161,14 @@ def test_mixing_odd_rows(spark, labelled):
     assert mixing.mixed(docs.limit(0), labels).count() == 0
 
 
+def test_mixing_takes_every_document_once_if_no_domain_is_learned(labelled):
+    docs, labels = labelled
+    for nothing in (labels.limit(0), labels.withColumn("doc_id", F.col("doc_id") + 10**6)):
+        rates = mixing.mixing_rates(docs, nothing)
+        assert rates.filter("rate = 1 AND copies = 1").count() == rates.count() == 600
+    assert mixing.mixed(docs, labels.limit(0)).count() == 600
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use</div>
 %s<aside>Also read</aside><form><p>Sign up, now, please, do</p></form>
