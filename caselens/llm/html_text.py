@@ -4,7 +4,7 @@ Each paragraph gives points for its length and its commas to the elements around
 its parent and less the further up. An element's points are discounted by the share of its
 text that stands in links. The best element holds the article; neighbours that score well
 enough beside it are kept too. Menus, headers, forms and the like are left out by their tag
-or by their class and id before anything is scored.
+or by their class and id before anything is scored, unless they hold the article.
 
 A null or empty page, and one without text, gives an empty text. Every row gets a result.
 """
@@ -26,11 +26,13 @@ th thead tr ul""".split())
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("""aside audio button canvas dialog embed fieldset footer form head iframe input label menu nav
 noscript object script select style svg template textarea title video""".split())
-#: Words of a class, id or role that mark what stands around an article.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|cookies?|disqus|footer|legal|"
+#: Classes, ids and roles of what stands around an article, alone or with an ending: "ad", "ad-slot".
+ASIDE = re.compile(r"(?:^|\s)(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|cookies?|disqus|footer|legal|"
                    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|"
                    r"related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
                    re.IGNORECASE)
+#: Those of readers' comments, which may well be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:list|section|area))?|disqus(?:[_-]thread)?|replies)(?:$|\s)", re.IGNORECASE)
 #: A tag of the first group ends an open paragraph; one of the same name ends an item or cell.
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
@@ -44,12 +46,13 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre figcaption caption
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "chars", "linked", "points")
+    __slots__ = ("tag", "parent", "skipped", "marks", "has_article", "chars", "linked", "points", "held")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, marks: str = ""):
+        self.tag, self.parent, self.skipped, self.marks = tag, parent, skipped, marks
+        self.has_article = False
         self.chars = self.linked = 0
-        self.points = 0.0
+        self.points = self.held = 0.0
 
     @property
     def score(self) -> float:
@@ -103,9 +106,7 @@ class PageTree(HTMLParser):
         self.end_block()
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         header = tag == "header" and not any(n.tag in ARTICLE for n in (self.open, *self.open.above()))
-        skipped = (self.open.skipped or tag in SKIPPED or header
-                   or tag not in ("html", "body", *ARTICLE) and bool(ASIDE.search(marks)))
-        self.open = Node(tag, self.open, skipped)
+        self.open = Node(tag, self.open, self.open.skipped or tag in SKIPPED or header, marks if ASIDE.search(marks) else "")
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -119,11 +120,37 @@ class PageTree(HTMLParser):
             self.linked += self.links * len(data)
 
 
+def paragraph_points(text: str) -> float:
+    return 1 + len(text) / 100 + text.count(",")
+
+
+def without_asides(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """Leave out what stands in elements marked as standing around the article. A mark may also
+    tell of a page's layout, so it doesn't count on an element that holds an article element or,
+    on pages without one, most of the points."""
+    total, found = 0.0, False
+    for node, text, linked in blocks:
+        points = paragraph_points(text) * (1 - linked / len(text))
+        total += points
+        inside = False
+        for holder in (node, *node.above()):
+            holder.held += points
+            holder.has_article |= inside
+            inside |= holder.tag in ARTICLE and not holder.marks
+        found |= inside
+
+    def aside(node: Node) -> bool:
+        return bool(node.marks) and node.tag not in ("html", "body", *ARTICLE) and not node.has_article and (
+            found or 2 * node.held <= total or bool(COMMENTS.search(node.marks)))
+
+    return [b for b in blocks if not any(map(aside, (b[0], *b[0].above())))]
+
+
 def score(blocks: list[tuple[Node, str, int]]) -> None:
     """Pass each block's points upwards: all to the first element that can hold an article,
     half to the next, then ever less."""
     for node, text, linked in blocks:
-        points = 1 + len(text) / 100 + text.count(",")
+        points = paragraph_points(text)
         level = 0
         for holder in (node, *node.above()):
             holder.chars += len(text)
@@ -136,6 +163,7 @@ def score(blocks: list[tuple[Node, str, int]]) -> None:
 
 def article_blocks(blocks: list[tuple[Node, str, int]]) -> list[str]:
     """Texts of the best element and of its neighbours that belong to it."""
+    blocks = without_asides(blocks)
     score(blocks)
     holders = {id(h): h for node, _, _ in blocks for h in (node, *node.above()) if h.tag not in LEAVES}
     if not holders:

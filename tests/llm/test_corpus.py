@@ -191,6 +191,27 @@ def test_best_container_and_its_siblings_without_an_article_tag():
         "A second part, as long, with commas, about something."]
 
 
+@pytest.mark.parametrize("mark", ["has-sidebar", "content no-sidebar", "comments-open", "sidebar", "menu-open widget"])
+def test_layout_classes_around_an_article_keep_it(mark):
+    text = "<p>A long paragraph, with commas, about something, and more, of it.</p>" * 3
+    ad = "<div class='ad-slot'>Buy</div><ul class='menu'><li>Home</ul>"
+    for article in (text, f"<article>{text}</article>"):
+        found = html_text.main_text(PAGE % f"<div class='{mark}'>{ad}<div>{article}</div></div>")
+        assert found.split("\n\n") == ["A long paragraph, with commas, about something, and more, of it."] * 3
+
+
+def test_a_long_advert_does_not_replace_a_short_article():
+    advert = "<div class='ad'>Buy this, and that, and more, and all of it, today.</div>"
+    assert html_text.main_text(f"{advert}<article><h1>Short news</h1></article>") == "Short news"
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    """Made-up comments, each an article element of its own."""
+    comments = "<article class='comment'><p>I, for one, think, well, that it is, all in all, so.</p></article>" * 9
+    page = f"<div><p>Short news, of today.</p></div><div id='comments' class='comments-area'>{comments}</div>"
+    assert html_text.main_text(page) == "Short news, of today."
+
+
 def test_pages_with_nothing_to_extract(spark):
     odd = [(1, "u", None), (2, None, ""), (None, "u", "plain words"), (4, "u", "<p>cut &am"), (5, "u", PAGE % ""),
            (6, "u", "<div>" * 3000 + "deep" + "</div>" * 3000), (1, "u", "<p>1 &lt; 2")]
