@@ -2,8 +2,8 @@
 
 Each paragraph gives points for its length and its commas to the elements around it, all to
 its parent and less the further up. An element's points are discounted by the share of its
-text that stands in links. The best element holds the article; neighbours that score well
-enough beside it are kept too. Menus, headers, forms and the like are left out by their tag
+text that stands in links. The best element holds the article; its neighbours are kept
+too, however short, unless they are mostly links. Menus, headers, forms and the like are left out by their tag
 or by their class and id before anything is scored, unless they hold the article.
 
 A null or empty page, and one without text, gives an empty text. Every row gets a result.
@@ -39,8 +39,6 @@ ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td
                "tr": ("tr", "td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table".split())
 ARTICLE = ("article", "main")
-#: Share of the best score that a neighbouring element needs.
-SIBLING_SCORE = 0.2
 #: Elements that hold one run of text, and so pass their points on rather than keep them.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre figcaption caption blockquote".split())
 
@@ -171,15 +169,20 @@ def article_blocks(blocks: list[tuple[Node, str, int]]) -> list[str]:
     best = max(holders.values(), key=lambda h: h.score)
     best = next((h for h in (best, *best.above()) if h.tag in ARTICLE), best)
 
+    # An element around all of the best one's text and no more has the same neighbours.
+    while best.tag not in ARTICLE and best.parent is not None and best.parent.chars == best.chars:
+        best = best.parent
+
     def belongs(node: Node) -> bool:
         path = (node, *node.above())
+        if best.tag in ARTICLE:
+            return best in path
         if best in path:
-            return best.tag in ARTICLE or not any(
-                2 * h.linked > h.chars for h in path[:path.index(best)] if h.tag not in LEAVES)
-        if best.tag in ARTICLE or best.parent not in path:
+            return not any(2 * h.linked > h.chars for h in path[:path.index(best)] if h.tag not in LEAVES)
+        if best.parent not in path:
             return False
-        top = path[path.index(best.parent) - 1] if path[0] is not best.parent else node
-        return top.score >= SIBLING_SCORE * best.score if top.tag not in LEAVES else 2 * top.linked < top.chars
+        beside = path[:path.index(best.parent)]
+        return not any(2 * h.linked > h.chars for h in beside if h.tag not in LEAVES or h is beside[-1])
 
     return [text for node, text, _ in blocks if belongs(node)]
 

@@ -191,6 +191,14 @@ def test_best_container_and_its_siblings_without_an_article_tag():
         "A second part, as long, with commas, about something."]
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    long, short = "Ten words, " * 10 + "and many more without a comma " * 30, "A short section that belongs to the article all the same."
+    links = "<div><p><a href='/x'>Another article</a></p><p><a href='/y'>And one more</a></p></div>"
+    for section in ("<div><p>%s</p></div>", "<section><div><p>%s</p></div></section>"):
+        body = f"<div>{section % short}{section % long}{links}{section % short}</div>"
+        assert html_text.main_text(PAGE % body).split("\n\n") == [short, long.strip(), short]
+
+
 @pytest.mark.parametrize("mark", ["has-sidebar", "content no-sidebar", "comments-open", "sidebar", "menu-open widget"])
 def test_layout_classes_around_an_article_keep_it(mark):
     text = "<p>A long paragraph, with commas, about something, and more, of it.</p>" * 3
