@@ -83,6 +83,18 @@ def _searcher():
     return automaton, notices
 
 
+def matches_between(pattern, text: str, start: int, stop: int, shortest: int) -> list:
+    """Matches that don't overlap. A search gives the best match, not the first, so the text on
+    both sides of it is searched again."""
+    found, parts = [], [(start, stop)]
+    while parts:
+        a, b = parts.pop()
+        if b - a >= shortest and (m := pattern.search(text, a, b)):
+            found.append(m)
+            parts += (a, m.start()), (m.end(), b)
+    return found
+
+
 def find_notices(text: str) -> list[Notice]:
     """Notices in a text of lower-case words joined by single spaces."""
     automaton, notices = _searcher()
@@ -101,7 +113,7 @@ def find_notices(text: str) -> list[Notice]:
     for i, near in windows.items():
         notice, label, errors, pattern = notices[i]
         for start, stop in near:
-            for m in pattern.finditer(text, max(start, 0), min(stop, len(text))):
+            for m in matches_between(pattern, text, max(start, 0), min(stop, len(text)), len(notice) - errors):
                 first = text.count(" ", 0, m.start() + (text[m.start():m.start() + 1] == " "))
                 edits = sum(m.fuzzy_counts)
                 found.append(Notice(label, first, first + m.group().strip().count(" "), edits, 1 - edits / len(notice)))
