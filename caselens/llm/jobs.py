@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm import (decontamination, html_text, licenses, line_dedup, mixing, near_dedup, quality, secrets,
-                          substring_dedup, token_files)
+from caselens.llm import (decontamination, html_text, licenses, line_dedup, mixing, near_dedup, quality, ranked_search,
+                          secrets, substring_dedup, token_files, vector_search)
 from caselens.llm.tables import read
 from caselens.sources.workspace import new_location
 
@@ -78,3 +78,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(read(spark, data_dir, "pages"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return ranked_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 most similar vectors for every fiftieth one."""
+    return vector_search.nearest_vectors(read(spark, data_dir, "embeddings"), every=50, k=5)
