@@ -6,6 +6,8 @@ em spaces around values, so trimming uses an explicit character set with ``btrim
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,21 @@ def strip_ws(c) -> Column:
 def normalize(c) -> Column:
     """Strip Unicode whitespace and lowercase."""
     return F.lower(strip_ws(c))
+
+
+def _accented() -> dict[str, str]:
+    """Latin letters with an accent and the plain letter under it."""
+    plain = {chr(n): unicodedata.normalize("NFD", chr(n))[0] for n in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]}
+    return {c: p for c, p in plain.items() if p != c and p.isascii()}
+
+
+ACCENTED = _accented()
+COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
+
+
+def plain_name(c) -> Column:
+    """A name as it is compared: upper case, no accents, single spaces inside and none around."""
+    upper = F.upper(_col(c))
+    # Marks that stand by themselves have no counterpart and are removed.
+    bare = F.translate(upper, "".join(ACCENTED) + COMBINING_MARKS, "".join(ACCENTED.values()))
+    return F.regexp_replace(strip_ws(bare), f"[{WHITESPACE}]+", " ")

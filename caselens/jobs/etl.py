@@ -29,7 +29,8 @@ def curate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curated column: position, null count and share, and whether it is kept."""
-    return X.sparse_report(X.curate_rows(raw(spark, data_dir)))
+    rows, _ = X.stage(X.curate_rows(raw(spark, data_dir)), "curated-rows")
+    return X.sparse_report(rows)
 
 
 def curated_location(spark: SparkSession, source: str) -> str:
@@ -55,10 +56,12 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir).audit
 
 
+REPORT_COLUMNS = ("classi_fin", "co_mun_res", "nu_idade_n", "tp_idade", "uti", "evolucao", *P.COMORBIDITIES)
+
+
 def stored_reports(curated: DataFrame) -> DataFrame:
     """Both severity reports over a curated table, in one frame."""
-    missing = [c for c in ("classi_fin", "co_mun_res", "nu_idade_n", "tp_idade", "uti", "evolucao",
-                           *P.COMORBIDITIES) if c not in curated.columns]
+    missing = [c for c in REPORT_COLUMNS if c not in curated.columns]
     if missing:
         raise KeyError(f"curated table lacks report columns (dropped as sparse?): {missing}")
     by_age = R.severity_by_age_band(curated).select(
@@ -70,10 +73,16 @@ def stored_reports(curated: DataFrame) -> DataFrame:
     return by_age.unionByName(by_comorbidity)
 
 
+def reports_of(spark: SparkSession, target: str) -> DataFrame:
+    """Both reports from the curated table stored at ``target``; fails when there is none."""
+    return stored_reports(read_table(spark, target))
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer both reports from the stored curated table, loading it first when no
-    table built from the feed's present files exists."""
-    return stored_reports(_stored(spark, data_dir))
+    """Load the feed unless the stored table was built from its present files, then answer
+    both reports from that table."""
+    source = table_path(data_dir, CURRENT)
+    return reports_of(spark, X.ensure_loaded(spark, source, curated_location(spark, source)))
 
 
 def quality_checks(curated: DataFrame) -> DataFrame:

@@ -90,11 +90,16 @@ def linked_illness_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("nu_notifics") > 1).drop("episode")
 
 
+def named_conditions(text: str) -> Column:
+    """The distinct conditions that a free text lists; none for NULL."""
+    terms = F.transform(F.split(F.lower(text), TERM_ENDS), lambda t: F.btrim(t, F.lit(WHITESPACE + "\u200b")))
+    return F.coalesce(F.array_remove(F.array_distinct(terms), ""), F.array().cast("array<string>"))
+
+
 def free_text_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, ICU rate and death rate of COVID-19 cases per condition named in the free text
     on other morbidities."""
     cases = hospitalised(raw(spark, data_dir), ("classi_fin", "uti", "evolucao", "morb_desc")).filter(
         F.col("classi_fin") == P.COVID_CODE)
-    terms = F.transform(F.split(F.lower("morb_desc"), TERM_ENDS), lambda t: F.btrim(t, F.lit(WHITESPACE + "\u200b")))
-    named = cases.select("uti", "evolucao", F.explode(F.array_distinct(terms)).alias("termo")).filter("termo != ''")
+    named = cases.select("uti", "evolucao", F.explode(named_conditions("morb_desc")).alias("termo"))
     return severity(named, [F.col("termo")], is_code("uti", P.ICU_CODE), is_code("evolucao", P.DEATH_CODE), SEVERITY)

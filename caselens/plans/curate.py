@@ -22,7 +22,7 @@ both therefore see the very same rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +99,10 @@ def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return spark.read.parquet(path), path
 
 
-def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult:
-    """Curate ``raw``, replace the stored table at ``target`` whole and audit it.
+def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET,
+         check: Callable[[DataFrame], None] | None = None) -> LoadResult:
+    """Curate ``raw``, replace the stored table at ``target`` whole and audit it. ``check``
+    sees the new rows before they are published and raises if they must not be.
 
     Any error propagates: a failed run never reports success, and the previous
     table stays current until the new one is committed.
@@ -112,6 +114,8 @@ def load(raw: DataFrame, target: str, spec: CurationSpec = PRESET) -> LoadResult
         for name, pct in result.dropped:
             log.warning("dropped sparse column %s (%.1f%% NULL)", name,
                         pct if pct is not None else float("nan"))
+        if check is not None:
+            check(result.frame)
         written = replace_table(result.frame, target)
     finally:
         remove_own(spark, staged_path)

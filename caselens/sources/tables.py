@@ -110,6 +110,18 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     return data
 
 
+def write_version(parts: Mapping[str, DataFrame], target: str) -> str:
+    """Write several frames as one new version of the table at ``target``, each in a folder of
+    its own. They become visible together, with the commit marker."""
+    spark = next(iter(parts.values())).sparkSession
+    base, version = target.rstrip("/"), _new_version()
+    for name, df in parts.items():
+        df.write.parquet(f"{base}/{VERSIONS}/{version}/{name}")
+    fs, marker = _hadoop(spark, f"{base}/{COMMITS}/{version}")
+    fs.create(marker, False).close()
+    return version
+
+
 def source_fingerprint(spark: SparkSession, source: str) -> str:
     """Digest of the files at ``source`` (path, size, modification time): it changes whenever
     a file is added, removed or rewritten."""

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from caselens.jobs import feed, history, profiles, reports
+from caselens.jobs import feed, history, outcomes, places, profiles, reports
 
 TABLES = ("notifications", "notifications_prior", "notification_revisions", "municipalities")
 
@@ -55,6 +55,11 @@ PAIRS = [
     (history.schema_drift_report, history.SCHEMA_DRIFT_REPORT_SQL),
     (history.combine_years, history.COMBINE_YEARS_SQL),
     (profiles.drop_sparse_columns_feed, profiles.DROP_SPARSE_COLUMNS_SQL),
+    (outcomes.stay_outcome_curves, outcomes.STAY_OUTCOME_CURVES_SQL),
+    (outcomes.severity_excess_by_state, outcomes.SEVERITY_EXCESS_BY_STATE_SQL),
+    (outcomes.vaccine_effectiveness, outcomes.VACCINE_EFFECTIVENESS_SQL),
+    (places.patient_flows_between_regions, places.PATIENT_FLOWS_SQL),
+    (places.municipality_name_repair, places.MUNICIPALITY_NAME_REPAIR_SQL),
 ]
 
 
