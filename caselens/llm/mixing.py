@@ -15,6 +15,7 @@ taken once. Every row gets a rate, whatever its id.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 from caselens.llm.arrays import bound
 from caselens.llm.tables import staged
 
+log = logging.getLogger(__name__)
+
 DOMAINS = ("good", "poor", "toxic")
 #: Shares of the mixed corpus's tokens.
 WEIGHTS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
-#: How often a domain's text is repeated at most, on average, to reach its share.
-REPEATS = 4
+#: How often a domain's text is repeated at most, on average, to reach its share. None lets a
+#: scarce domain reach it whatever that takes.
+REPEATS = 4.0
 SAMPLE_DOCS = 20_000
-#: Words the classifier may use, and by how many standard errors a domain's rate of a word
+#: Words the classifier uses unless told otherwise, and by how many standard errors a domain's rate of a word
 #: must differ from the rate elsewhere.
 MAX_WORDS, CLEAR = 500, 5.0
 #: Strength of the penalty on large weights, and passes over the labelled documents at most.
@@ -79,9 +83,9 @@ def style_hashes(text: Column, hashes: Column) -> Column:
         ("capitals", _marked(text, "[A-Z]+")), ("symbols", _marked(text, "[#*$%&|<>!]+")), ("repeated", _tenth(repeated)))))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, max_words: int = MAX_WORDS) -> Classifier:
     """Learn from at most about ``sample_docs`` labelled documents, chosen by a hash of
-    their id. At most MAX_WORDS words reach the driver."""
+    their id. At most ``max_words`` words reach the driver: those that tell most."""
     named = labels.select(F.col("doc_id").alias("labelled"), domain(F.col("quality"), F.col("toxic")).alias("domain"))
     named = named.filter(F.col("domain").isNotNull() & F.col("labelled").isNotNull())
     share = min(1.0, sample_docs / max(named.count(), 1))
@@ -94,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     docs_in = [found.get(k, 0) for k in range(len(DOMAINS))]
     total = sum(docs_in)
     prior = tuple(math.log((n + 1) / (total + len(DOMAINS))) for n in docs_in)
-    words = telling_words(seen, docs_in)
+    words = telling_words(seen, docs_in, max_words)
     if not words:
         return Classifier(prior, {})
     marked = CountVectorizerModel.from_vocabulary(words, "words", "held").setBinary(True)
@@ -108,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
                       {int(w): (*map(float, weights[:, i]), *[0.0] * absent) for i, w in enumerate(words)})
 
 
-def telling_words(seen: DataFrame, docs_in: list[int]) -> list[str]:
+def telling_words(seen: DataFrame, docs_in: list[int], max_words: int) -> list[str]:
     """Words that documents of one domain hold clearly more or less often than the others."""
     total = sum(docs_in)
     counts = seen.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
@@ -121,7 +125,7 @@ def telling_words(seen: DataFrame, docs_in: list[int]) -> list[str]:
         return gap / F.sqrt(mean * (1 - mean) * (1 / n + 1 / rest) + 1e-12)
 
     clear = counts.filter(F.col("all") >= 5).withColumn("clarity", F.greatest(*map(clarity, range(len(DOMAINS)))))
-    found = clear.filter(F.col("clarity") >= CLEAR).orderBy(F.desc("clarity"), "word").limit(MAX_WORDS)
+    found = clear.filter(F.col("clarity") >= CLEAR).orderBy(F.desc("clarity"), "word").limit(max_words)
     return [r.word for r in found.collect()]
 
 
@@ -147,11 +151,11 @@ def rate_after(steps: list[list[float]]) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, weights: dict[str, float]) -> Column:
+def fit_rates(members: DataFrame, weights: dict[str, float], repeats: float | None = REPEATS) -> Column:
     """Rates that make the expected tokens of ``members`` (n_tokens and p_<domain>) match
     ``weights``, in a corpus in which the first domain keeps its tokens. A domain too scarce
-    for its share is repeated REPEATS times and no more, or a few texts would fill the share
-    with copies. Errors are weighed by the inverse of a domain's present tokens and steps by a
+    for its share is repeated ``repeats`` times and no more, or a few texts would fill the share
+    with copies; the shares reached are logged. Errors are weighed by the inverse of a domain's present tokens and steps by a
     document's length. The largest curvature is then 1, so full steps always descend."""
     def held(rate: Column) -> list[float]:
         sums = members.agg(*(F.sum(rate * F.col("n_tokens") * F.col(f"p_{d}")).alias(d) for d in DOMAINS)).first()
@@ -159,36 +163,54 @@ def fit_rates(members: DataFrame, weights: dict[str, float]) -> Column:
 
     present = held(F.lit(1.0))
     total = present[0] / weights[DOMAINS[0]]
-    target = [min(total * weights[d], REPEATS * p) for d, p in zip(DOMAINS, present)]
+    most = math.inf if repeats is None else repeats
+    target = [min(total * weights[d], most * p) if p else 0.0 for d, p in zip(DOMAINS, present)]
     steps: list[list[float]] = []
     now, moved = present, total
     while len(steps) < STEPS and moved > TOLERANCE * total:
         steps.append([(n - t) / p if p else 0.0 for n, t, p in zip(now, target, present)])
         before, now = now, held(rate_after(steps))
         moved = max(abs(n - b) for n, b in zip(now, before))
+    log.info("domain shares reached: %s", {d: n / (sum(now) or 1) for d, n in zip(DOMAINS, now)})
     return rate_after(steps)
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
-    """Per row: doc_id, n_tokens (words), the posterior of each domain, its sampling rate,
-    and copies: the rate rounded up or down at random, by a hash of the id, so that copies
-    meet the rate on average. If no domain could be learned, every rate is 1."""
-    model = train(docs, labels)
-    scored = docs.select("doc_id", bound(word_hashes(F.coalesce("text", F.lit(""))), lambda hashes: F.struct(
+def members_of(docs: DataFrame, model: Classifier) -> DataFrame:
+    """Each document, whole, as ``row`` with its n_tokens (words) and posteriors p_<domain>."""
+    text = F.coalesce(docs["text"], F.lit(""))
+    scored = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), bound(word_hashes(text), lambda hashes: F.struct(
         F.size(hashes).cast("long").alias("n_tokens"),
-        posteriors(F.concat(hashes, style_hashes(F.coalesce("text", F.lit("")), hashes)), model).alias("p"))).alias("s"))
-    members = staged(scored.select("doc_id", "s.n_tokens", *(F.col("s.p")[k].alias(f"p_{d}")
-                                                             for k, d in enumerate(DOMAINS))), "domain-members")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    rate = fit_rates(members, weights) if model.words else F.lit(1.0)
-    return members.withColumn("rate", rate).withColumn(
-        "copies", F.floor(F.col("rate") + chance).cast("int"))
-
-
-def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
-    """The documents, each as often as its copies say, with all their columns."""
-    copies = mixing_rates(docs, labels, weights).groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.max("copies").alias("number_of_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of_doc"))).filter("number_of_copies > 0")
-    repeated = taken.withColumn("copy_number", F.explode(F.sequence(F.lit(1), "number_of_copies")))
-    return repeated.select(*(docs[c] for c in docs.columns))
+        posteriors(F.concat(hashes, style_hashes(text, hashes)), model).alias("p"))).alias("s"))
+    return scored.select("row", "s.n_tokens", *(F.col("s.p")[k].alias(f"p_{d}") for k, d in enumerate(DOMAINS)))
+
+
+def _copies(rate: Column, doc_id: str) -> Column:
+    """The rate rounded up or down at random, by a hash of the id, so that copies meet the rate
+    on average."""
+    return F.floor(rate + F.pmod(F.xxhash64(doc_id, F.lit("mix")), F.lit(1 << 30)) / (1 << 30)).cast("int")
+
+
+def _fitted(docs: DataFrame, labels: DataFrame, weights: dict[str, float],
+            repeats: float | None) -> tuple[Classifier, DataFrame, Column]:
+    """The classifier, every document's id, words and posteriors, and the rate in terms of those."""
+    model = train(docs, labels)
+    members = staged(members_of(docs.select("doc_id", "text"), model).select(
+        F.col("row.doc_id").alias("doc_id"), "n_tokens", *(f"p_{d}" for d in DOMAINS)), "domain-members")
+    return model, members, fit_rates(members, weights, repeats) if model.words else F.lit(1.0)
+
+
+def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS,
+                 repeats: float | None = REPEATS) -> DataFrame:
+    """Per row: doc_id, n_tokens (words), the posterior of each domain, its sampling rate, and
+    copies: how often to take it. If no domain could be learned, every rate is 1."""
+    _, members, rate = _fitted(docs, labels, weights, repeats)
+    return members.withColumn("rate", rate).withColumn("copies", _copies(F.col("rate"), "doc_id"))
+
+
+def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS,
+          repeats: float | None = REPEATS) -> DataFrame:
+    """The documents, each as often as its copies say, with all their columns. Posteriors are
+    worked out again on the way, so texts need not be joined with their rates."""
+    model, _, rate = _fitted(docs, labels, weights, repeats)
+    taken = members_of(docs, model).select("row", _copies(rate, "row.doc_id").alias("n")).filter("n > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")

@@ -24,3 +24,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def text_key(text: str = "text") -> Column:
     """Tells apart rows that share an id but hold different texts."""
     return F.hash(F.coalesce(F.col(text), F.lit(""))).cast("long")
+
+
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be sent to all tasks of a join if it has no more than ``rows`` rows. Only for
+    staged tables of rows with a known small size."""
+    return F.broadcast(df) if df.count() <= rows else df

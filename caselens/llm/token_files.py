@@ -2,8 +2,8 @@
 
 Documents are range-partitioned and sorted by id; each task encodes its share and packs
 whole documents into blocks, every id in the fewest bits that hold the vocabulary. A stored
-row is one block: its shard, its place in the shard, the offsets of its documents and the
-packed bytes. Spark writes the rows as Parquet, so a lost executor's blocks are written
+row is one block: its shard, its place in the shard, how many ids of the shard come before it, the
+offsets of its documents and the packed bytes. Spark writes the rows as Parquet, so a lost executor's blocks are written
 again whole, and any store that Spark reaches will do. Since widths are fixed, id ``i`` of a
 block starts at bit ``i * bits``: numpy unpacks any slice without reading what is before it.
 
@@ -34,8 +34,8 @@ CACHED_PIECES = 1_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNCOMMON = re.compile("[^\\t\\n\\r -~\xa1-\u024f]")
 BLANK_RUN, WORD_END = re.compile(r"\s "), re.compile(r"(?<=\S)(?= )")
-BLOCKS = ("shard int, block int, bits int, n_tokens long, doc_ids array<long>, doc_starts array<long>, "
-          "payload binary")
+BLOCKS = ("shard int, block int, first_in_shard long, bits int, n_tokens long, doc_ids array<long>, "
+          "doc_starts array<long>, payload binary")
 
 
 def bits_for(vocabulary: int) -> int:
@@ -142,15 +142,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, block = _encoder(shared.value), TaskContext.get().partitionId(), 0
+        encode, shard, block, before = _encoder(shared.value), TaskContext.get().partitionId(), 0, 0
         doc_ids, parts, starts, size = [], [], [], 0
         end = np.array([end_id], "<u4")
 
         def row() -> pa.RecordBatch:
-            values = (shard, block, bits, size, doc_ids, starts, pack(np.concatenate(parts), bits))
-            types = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()),
+            values = (shard, block, before, bits, size, doc_ids, starts, pack(np.concatenate(parts), bits))
+            types = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()),
                      pa.binary())
-            names = ["shard", "block", "bits", "n_tokens", "doc_ids", "doc_starts", "payload"]
+            names = ["shard", "block", "first_in_shard", "bits", "n_tokens", "doc_ids", "doc_starts", "payload"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
         for batch in batches:
@@ -162,7 +162,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
                 size += len(ids) + 1
                 if size >= block_tokens:
                     yield row()
-                    doc_ids, parts, starts, size, block = [], [], [], 0, block + 1
+                    doc_ids, parts, starts, size, block, before = [], [], [], 0, block + 1, before + size
         if doc_ids:
             yield row()
 
@@ -187,19 +187,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def blocks_with_starts(spark: SparkSession, path: str) -> DataFrame:
-    """The stored blocks with ``first_token``: how many ids all blocks before hold. Sums are
-    taken over shards, of which there are as many as writing tasks, and then within each."""
+    """The stored blocks with ``first_token``: how many ids all blocks before hold. Only the
+    shards' sizes are added up, one number for each writing task; the blocks stay where they are."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("held"),
-                                         F.collect_list(F.struct("block", "n_tokens")).alias("sizes"))
-    before = F.coalesce(F.expr("sum(held) OVER (ORDER BY shard ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"),
-                        F.lit(0))
-    offsets = shards.withColumn("shard_start", before).select("shard", "shard_start", F.explode("sizes").alias("s"))
-    within = F.coalesce(F.expr("sum(s.n_tokens) OVER (PARTITION BY shard ORDER BY s.block "
-                               "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"), F.lit(0))
-    starts = offsets.select("shard", F.col("s.block").alias("block"),
-                            (F.col("shard_start") + within).alias("first_token"))
-    return blocks.join(starts, ["shard", "block"])
+    sizes = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("held"))
+    before = F.expr("coalesce(sum(held) OVER (ORDER BY shard ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
+    starts = sizes.select("shard", before.alias("shard_start"))
+    return blocks.join(F.broadcast(starts), "shard").withColumn("first_token", F.col("shard_start") + F.col("first_in_shard"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

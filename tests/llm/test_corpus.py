@@ -228,3 +228,16 @@ def test_pages_with_nothing_to_extract(spark):
     assert [r.text for r in found] == ["", "", "plain words", "cut &am", "", "deep", "1 < 2"]
     assert [r.n_chars for r in found] == [0, 0, 11, 7, 0, 4, 5]
     assert html_text.extract_pages(frame.limit(0)).count() == 0
+
+
+def test_a_prompt_that_all_items_share_leads_nowhere(spark, words):
+    """Invented questions after one instruction, which many texts hold too."""
+    prompt = words(17)
+    items = spark.createDataFrame([(i, f"{prompt} {words(20)}") for i in range(60)], "item_id long, text string")
+    texts = [f"{words(9)} {prompt} {words(30)}" for _ in range(80)] + [r.text for r in items.limit(2).collect()]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    every = decontamination.benchmark_items(items)
+    marks = decontamination.item_marks(every, 0.8)
+    passages = decontamination.marked_passages(docs, [r.h for r in marks.collect()], 40)
+    assert {r.doc_id for r in passages.collect()} == {80, 81}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(80, 0), (81, 1)}
