@@ -3,8 +3,9 @@
 Each paragraph gives points for its length and its commas to the elements around it, all to
 its parent and less the further up. An element's points are discounted by the share of its
 text that stands in links. The best element holds the article; its neighbours are kept
-too, however short, unless they are mostly links. Menus, headers, forms and the like are left out by their tag
-or by their class and id before anything is scored, unless they hold the article.
+too, however short, unless they are mostly links. On pages with article elements, these are kept whole instead.
+Menus, headers, forms and the like are left out by their tag or by their class and id before anything is scored,
+unless they hold the article.
 
 A null or empty page, and one without text, gives an empty text. Every row gets a result.
 """
@@ -12,7 +13,8 @@ A null or empty page, and one without text, gives an empty text. Every row gets
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,41 +28,58 @@ th thead tr ul""".split())
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("""aside audio button canvas dialog embed fieldset footer form head iframe input label menu nav
 noscript object script select style svg template textarea title video""".split())
-#: Classes, ids and roles of what stands around an article, alone or with an ending: "ad", "ad-slot".
-ASIDE = re.compile(r"(?:^|\s)(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|cookies?|disqus|footer|legal|"
-                   r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|"
-                   r"related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-                   re.IGNORECASE)
-#: Those of readers' comments, which may well be longer than the article.
-COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?:[_-]?(?:list|section|area))?|disqus(?:[_-]thread)?|replies)(?:$|\s)", re.IGNORECASE)
+#: Names of what stands around an article, as used in classes, ids and roles.
+FURNITURE = frozenset("""ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment
+comments cookie cookies disqus footer header legal masthead menu modal nav navbar navigation newsletter notice notices pager
+pagination popup promo promotion related replies reply share sharing sidebar social sponsor sponsored sponsors subscribe
+toolbar widget widgets""".split())
+#: Words that say where such a part stands or what form it has, and nothing of its content.
+PLACING = frozenset("""area bar block bottom box button buttons container content footer global inner left links list main outer
+page primary right secondary section site slot text thread top wrap wrapper""".split())
+#: Names of readers' comments, which may well be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies".split())
+NAME_PARTS = re.compile("[_-]+")
 #: A tag of the first group ends an open paragraph; one of the same name ends an item or cell.
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
                "tr": ("tr", "td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table".split())
 ARTICLE = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold one run of text, and so pass their points on rather than keep them.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre figcaption caption blockquote".split())
 
 
+def marked(names: str) -> tuple[bool, bool]:
+    """Whether classes, ids and roles name page furniture, and readers' comments. All parts of a
+    name must fit: "left-sidebar" does, "has-sidebar" and "social-policy" don't."""
+    parts = [set(filter(None, NAME_PARTS.split(name.lower()))) for name in names.split()]
+    found = [p for p in parts if p & FURNITURE and p <= FURNITURE | PLACING]
+    return bool(found), any(p & COMMENTS for p in found)
+
+
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "marks", "has_article", "chars", "linked", "points", "held")
+    """An element with its text's length, how much of that is linked, and its points."""
+
+    __slots__ = ("tag", "parent", "skipped", "furniture", "comments", "has_article", "in_article", "out", "chars", "linked",
+                 "points", "branch", "links")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool, marks: str = ""):
-        self.tag, self.parent, self.skipped, self.marks = tag, parent, skipped, marks
-        self.has_article = False
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, names: str = ""):
+        self.tag, self.parent, self.skipped = tag, parent, skipped
+        # A single run of text is never left out for its name.
+        self.furniture, self.comments = marked(names) if names and tag not in LEAVES else (False, False)
+        self.has_article = self.in_article = self.out = self.links = False
         self.chars = self.linked = 0
-        self.points = self.held = 0.0
+        self.points = 0.0
+        self.branch: Node | None = None
 
     @property
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
-    def above(self) -> Iterator[Node]:
-        node = self.parent
-        while node is not None:
-            yield node
-            node = node.parent
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.linked > self.chars
 
 
 class PageTree(HTMLParser):
@@ -69,6 +88,8 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = Node("", None, False)
+        self.nodes = [self.open]    # each after the one around it
+        self.opened: Counter[str] = Counter()
         self.links = 0
         self.text: list[str] = []
         self.linked = 0
@@ -81,14 +102,17 @@ class PageTree(HTMLParser):
         self.text, self.linked = [], 0
 
     def close_until(self, tags: tuple[str, ...], stop: frozenset[str]) -> None:
-        node = self.open
-        while node.parent is not None and node.tag not in tags:
+        if not any(self.opened[tag] for tag in tags):
+            return
+        node, closed = self.open, [self.open.tag]
+        while node.tag not in tags:
             if node.tag in stop:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.end_block()
-            self.open = node.parent
+            closed.append(node.tag)
+        self.end_block()
+        self.opened.subtract(closed)
+        self.open = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -102,9 +126,13 @@ class PageTree(HTMLParser):
         if tag in ENDS_ITSELF:
             self.close_until(ENDS_ITSELF[tag], HOLDERS)
         self.end_block()
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        header = tag == "header" and not any(n.tag in ARTICLE for n in (self.open, *self.open.above()))
-        self.open = Node(tag, self.open, self.open.skipped or tag in SKIPPED or header, marks if ASIDE.search(marks) else "")
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        header = tag == "header" and not self.open.in_article
+        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED or header, names)
+        node.in_article = self.open.in_article or tag in ARTICLE and not node.furniture
+        self.open = node
+        self.opened[tag] += 1
+        self.nodes.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -122,68 +150,70 @@ def paragraph_points(text: str) -> float:
     return 1 + len(text) / 100 + text.count(",")
 
 
-def without_asides(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """Leave out what stands in elements marked as standing around the article. A mark may also
-    tell of a page's layout, so it doesn't count on an element that holds an article element or,
-    on pages without one, most of the points."""
-    total, found = 0.0, False
+def add_up(nodes: list[Node], blocks: list[tuple[Node, str, int]]) -> None:
+    """Give each element its blocks' length and points, and pass them on to the elements around
+    it: lengths whole, points less with each step."""
+    for node in nodes:
+        node.chars, node.linked, node.points = 0, 0, 0.0
     for node, text, linked in blocks:
-        points = paragraph_points(text) * (1 - linked / len(text))
-        total += points
-        inside = False
-        for holder in (node, *node.above()):
-            holder.held += points
-            holder.has_article |= inside
-            inside |= holder.tag in ARTICLE and not holder.marks
-        found |= inside
-
-    def aside(node: Node) -> bool:
-        return bool(node.marks) and node.tag not in ("html", "body", *ARTICLE) and not node.has_article and (
-            found or 2 * node.held <= total or bool(COMMENTS.search(node.marks)))
-
-    return [b for b in blocks if not any(map(aside, (b[0], *b[0].above())))]
-
-
-def score(blocks: list[tuple[Node, str, int]]) -> None:
-    """Pass each block's points upwards: all to the first element that can hold an article,
-    half to the next, then ever less."""
-    for node, text, linked in blocks:
-        points = paragraph_points(text)
-        level = 0
-        for holder in (node, *node.above()):
-            holder.chars += len(text)
-            holder.linked += linked
-            if holder.tag in LEAVES:
-                continue
-            level += 1
-            holder.points += points / level
-
-
-def article_blocks(blocks: list[tuple[Node, str, int]]) -> list[str]:
-    """Texts of the best element and of its neighbours that belong to it."""
-    blocks = without_asides(blocks)
-    score(blocks)
-    holders = {id(h): h for node, _, _ in blocks for h in (node, *node.above()) if h.tag not in LEAVES}
-    if not holders:
-        return []
-    best = max(holders.values(), key=lambda h: h.score)
-    best = next((h for h in (best, *best.above()) if h.tag in ARTICLE), best)
-
+        node.chars += len(text)
+        node.linked += linked
+        node.points += paragraph_points(text)
+    for node in reversed(nodes):
+        if node.parent is not None:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+            node.parent.points += node.points if node.tag in LEAVES else node.points / 2
+
+
+def leave_out_furniture(nodes: list[Node]) -> bool:
+    """Mark what stands in page furniture, and tell whether the page has an article element. A
+    name may also tell of a page's layout, so it doesn't count on an element that holds an article
+    element or most of the text around it."""
+    for node in reversed(nodes):
+        if node.parent is not None and node.chars:
+            node.parent.has_article |= node.has_article or node.tag in ARTICLE and not node.furniture
+    found = nodes[0].has_article
+    whole = nodes[0].chars
+    for node in nodes[1:]:
+        small = 2 * node.chars <= whole or found and not node.in_article
+        node.out = node.parent.out or node.comments and not node.has_article or (
+            node.furniture and not node.has_article and node.tag not in ("html", "body") and small)
+    return found
+
+
+def beside_the_best(nodes: list[Node]) -> Callable[[Node], bool]:
+    """Whether an element belongs to the best one or to a neighbour of it. Parts that are mostly
+    links don't, unless a heading introduces them."""
+    best = max((n for n in nodes if n.tag not in LEAVES), key=lambda n: n.score)
     # An element around all of the best one's text and no more has the same neighbours.
-    while best.tag not in ARTICLE and best.parent is not None and best.parent.chars == best.chars:
+    while best.parent is not None and best.parent.chars == best.chars:
         best = best.parent
-
-    def belongs(node: Node) -> bool:
-        path = (node, *node.above())
-        if best.tag in ARTICLE:
-            return best in path
-        if best in path:
-            return not any(2 * h.linked > h.chars for h in path[:path.index(best)] if h.tag not in LEAVES)
-        if best.parent not in path:
-            return False
-        beside = path[:path.index(best.parent)]
-        return not any(2 * h.linked > h.chars for h in beside if h.tag not in LEAVES or h is beside[-1])
-
+    best.branch = best
+    last: dict[Node, Node] = {}
+    for node in nodes[1:]:
+        node.branch = node if node.parent is best.parent else node.parent.branch
+        before = last.get(node.parent)
+        introduced = before is not None and before.tag in HEADINGS
+        whole = node.tag not in LEAVES or node is node.branch
+        node.links = node.parent.links or node is not best and whole and node.mostly_links and not introduced
+        if node.chars:
+            last[node.parent] = node
+    return lambda node: node is best.parent or node.branch is not None and not node.links
+
+
+def article_blocks(page: PageTree) -> list[str]:
+    """Texts of the page's article elements, or else of the best element and its neighbours."""
+    nodes = page.nodes
+    add_up(nodes, page.blocks)
+    found = leave_out_furniture(nodes)
+    blocks = [b for b in page.blocks if not b[0].out]
+    if found:
+        return [text for node, text, _ in blocks if node.in_article]
+    if not blocks:
+        return []
+    add_up(nodes, blocks)
+    belongs = beside_the_best(nodes)
     return [text for node, text, _ in blocks if belongs(node)]
 
 
@@ -193,7 +223,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    return "\n\n".join(article_blocks(page.blocks))
+    return "\n\n".join(article_blocks(page))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
