@@ -109,15 +109,18 @@ def find_notices(text: str) -> list[Notice]:
                 near[-1][:] = min(near[-1][0], start), max(near[-1][1], stop)
             else:
                 near.append([start, stop])
-    found = []
+    matches = []
     for i, near in windows.items():
         notice, label, errors, pattern = notices[i]
         for start, stop in near:
             for m in matches_between(pattern, text, max(start, 0), min(stop, len(text)), len(notice) - errors):
-                first = text.count(" ", 0, m.start() + (text[m.start():m.start() + 1] == " "))
-                edits = sum(m.fuzzy_counts)
-                found.append(Notice(label, first, first + m.group().strip().count(" "), edits, 1 - edits / len(notice)))
-    return sorted(found, key=lambda n: (n.first, n.label))
+                matches.append((m.start() + (text[m.start():m.start() + 1] == " "), label, len(notice), m))
+    found, word, counted = [], 0, 0
+    for start, label, length, m in sorted(matches, key=lambda x: x[:2]):
+        word, counted = word + text.count(" ", counted, start), start
+        edits = sum(m.fuzzy_counts)
+        found.append(Notice(label, word, word + m.group().strip().count(" "), edits, 1 - edits / length))
+    return found
 
 
 def phrase_places(joined: bytes) -> list[tuple[int, str]]:
@@ -125,9 +128,10 @@ def phrase_places(joined: bytes) -> list[tuple[int, str]]:
     places = []
     for phrase, label in PHRASES.items():
         sought = f" {phrase} ".encode()
-        at = joined.find(sought)
+        at, word, counted = joined.find(sought), 0, 0
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
+            word, counted = word + joined.count(b" ", counted, at), at
+            places.append((word, label))
             at = joined.find(sought, at + 1)
     return places
 

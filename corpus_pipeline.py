@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the stage before kept and is written out before the next
 one starts, so a lost executor never repeats more than one stage.
+
+Columns besides ``doc_id`` and ``text`` pass through, whatever their names. A null text is too
+short to keep. Rows that share an id are one document and stay or go together. Rows without an
+id are judged by their quality and mixed, but never compared. Empty tables give an empty result; an
+empty benchmark or labels table rejects nothing.
 """
 
 from __future__ import annotations
