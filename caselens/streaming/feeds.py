@@ -62,21 +62,16 @@ def run_until_caught_up(df: DataFrame, paths: StreamPaths, handle: Callable[[Dat
     query.awaitTermination()
 
 
-def _log_to(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
-    log = BatchLog(paths.output)
-    return lambda batch, batch_id: log.write(batch, batch_id)
+def _maintained(groups: DataFrame, paths: StreamPaths, key: str, schema: str) -> DataFrame:
+    """Take in everything that has arrived and return the current value of every group. Each
+    logged row is its group's full aggregate, so the row of the newest batch wins."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, key, "batch_id")
 
-def _latest_rows(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
-    """Current value of every group: each update row is the group's full aggregate,
-    so the row of the newest batch wins."""
-    changes = BatchLog(paths.output).read(spark, schema)
-    if changes.isEmpty():
-        return changes.drop("batch_id")
-    key = F.to_json(F.struct(*[F.col(k) for k in keys])) if len(keys) > 1 else None
-    if key is None:
-        return latest_per_key(changes, keys[0], "batch_id").drop("batch_id")
-    return latest_per_key(changes.withColumn("__k", key), "__k", "batch_id").drop("batch_id", "__k")
+    log = BatchLog(paths.output, merge=newest)
+    run_until_caught_up(groups, paths, log.write)
+    return newest(log.read(groups.sparkSession, schema)).drop("batch_id")
 
 
 # --- latest published version per key ------------------------------------------------
@@ -91,10 +86,8 @@ def latest_versions(stream: DataFrame) -> DataFrame:
 
 
 def upsert_revisions(stream: DataFrame, paths: StreamPaths) -> DataFrame:
-    spark = stream.sparkSession
-    run_until_caught_up(latest_versions(stream), paths, _log_to(paths))
-    rows = _latest_rows(spark, paths, [P.KEY],
-                        "nu_notific string, snapshot_at timestamp, evolucao string, classi_fin string")
+    rows = _maintained(latest_versions(stream), paths, P.KEY,
+                       "nu_notific string, snapshot_at timestamp, evolucao string, classi_fin string")
     return rows.select(P.KEY, "snapshot_at",
                        decode("evolucao", P.CODE_BOOKS["evolucao"]).alias("evolucao"),
                        decode("classi_fin", P.CODE_BOOKS["classi_fin"]).alias("classi_fin"))
@@ -117,9 +110,8 @@ def weekly_cases(stream: DataFrame) -> DataFrame:
 
 
 def stream_weekly_cases(stream: DataFrame, paths: StreamPaths) -> DataFrame:
-    run_until_caught_up(weekly_cases(stream), paths, _log_to(paths))
-    return _latest_rows(stream.sparkSession, paths, ["week_start"],
-                        "week_start date, cases bigint, covid_cases bigint")
+    return _maintained(weekly_cases(stream), paths, "week_start",
+                       "week_start date, cases bigint, covid_cases bigint")
 
 
 def comorbidity_counts(stream: DataFrame) -> DataFrame:
@@ -133,9 +125,8 @@ def comorbidity_counts(stream: DataFrame) -> DataFrame:
 
 
 def stream_severity_by_comorbidity(stream: DataFrame, paths: StreamPaths) -> DataFrame:
-    run_until_caught_up(comorbidity_counts(stream), paths, _log_to(paths))
-    counts = _latest_rows(stream.sparkSession, paths, ["n_comorbidades"],
-                          "n_comorbidades string, total_casos bigint, icu bigint, deaths bigint")
+    counts = _maintained(comorbidity_counts(stream), paths, "n_comorbidades",
+                         "n_comorbidades string, total_casos bigint, icu bigint, deaths bigint")
     return counts.select("n_comorbidades", "total_casos",
                          safe_rate("icu", "total_casos").alias("taxa_uti"),
                          safe_rate("deaths", "total_casos").alias("taxa_letalidade")).orderBy("n_comorbidades")
@@ -153,7 +144,7 @@ def bad_row_reason(key: Column, notified: Column, notified_type: T.DataType | No
 def quarantine_bad_rows(stream: DataFrame, accepted: str, quarantined: str, checkpoint: str) -> None:
     """Route every arriving row to exactly one of two logs: accepted rows unchanged,
     bad rows with their reason."""
-    ok_log, bad_log = BatchLog(accepted), BatchLog(quarantined)
+    ok_log, bad_log = BatchLog(accepted, segment_every=None), BatchLog(quarantined)
     names = {c.lower(): c for c in stream.columns}
     types = {f.name.lower(): f.dataType for f in stream.schema.fields}
     reason = "__reason"
