@@ -78,32 +78,49 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      count=count.astype(np.int32))
 
 
-def _partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray] | None:
-    """The columns of all rows of a partition."""
-    rows = [b for b in batches if b.num_rows]
-    return [np.concatenate([b.column(i).to_numpy() for b in rows]) for i in range(rows[0].num_columns)] if rows else None
+class _Neighbours:
+    """Tells for each of a partition's sorted rows whether the one before and the one after have the same
+    first ``keys`` columns. The last row of a batch waits for the next batch, so memory
+    does not grow with the partition. ``edge`` is the answer beyond the partition's ends."""
+
+    def __init__(self, keys: int, edge: bool):
+        self.keys, self.edge = keys, edge
+        self.waiting, self.before = None, np.array([edge])
+
+    def add(self, columns: list[np.ndarray], last: bool = False) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Rows whose neighbours are known by now, and the two answers for each."""
+        if self.waiting is not None:
+            columns = [np.append(w, c) for w, c in zip(self.waiting, columns)]
+        same = np.all([k[1:] == k[:-1] for k in columns[:self.keys]], axis=0)
+        before, after = np.append(self.before, same), np.append(same, self.edge)
+        known = len(columns[0]) if last else max(len(columns[0]) - 1, 0)
+        self.waiting, self.before = [c[known:] for c in columns], before[known:known + 1]
+        return [c[:known] for c in columns], before[:known], after[:known]
+
+
+def _sorted_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
+    """Columns of each batch, and at the end once more without rows, marked as the last."""
+    columns = None
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        yield columns, False
+    if columns is not None:
+        yield [c[:0] for c in columns], True
 
 
-def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each row's run of equal keys, and the runs' sizes."""
-    new = np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))
-    run = np.cumsum(new) - 1
-    return run, np.bincount(run)
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups, wordings = _Neighbours(2, edge=False), _Neighbours(1, edge=True)
 
+    def marked(kind: int, columns: list[np.ndarray], rows: np.ndarray) -> pa.RecordBatch:
+        doc, key, start, count = (c[rows] for c in columns[2:])
+        return _batch(kind=np.full(len(doc), kind, np.int32), doc_id=doc, text_key=key, start=start, count=count)
 
-def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if (columns := _partition(batches)) is None:
-        return
-    name, content, doc, key, start, count = columns
-    anchor, _ = _runs(name)
-    wording, sizes = _runs(name, content)
-    repeated = sizes[wording] > 1
-    first = np.append(True, wording[1:] != wording[:-1])
-    wordings = np.bincount(anchor[first])
-    open_anchor = (wordings[anchor] > 1) | (anchor == 0) | (anchor == anchor[-1])
-    for kind, rows in ((REPEATED, repeated), (UNSURE, first & open_anchor)):
-        yield _batch(kind=np.full(int(rows.sum()), kind, np.int32), doc_id=doc[rows], text_key=key[rows],
-                     start=start[rows], count=count[rows])
+    for columns, last in _sorted_columns(batches):
+        columns, before, after = groups.add(columns, last)
+        yield marked(REPEATED, columns, before | after)
+        # One group of each wording; those whose anchor has no other wording are settled.
+        columns, before, after = wordings.add([c[~before] for c in columns], last)
+        yield marked(UNSURE, columns, before | after)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +138,20 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if (columns := _partition(batches)) is None:
-        return
-    run, sizes = _runs(*columns[:2])
-    repeated = sizes[run] > 1
-    edges = np.unique([0, len(run) - 1 if run[-1] else 0])
-    for kind, rows in ((REPEATED, np.flatnonzero(repeated)), (EDGE, edges)):
+    windows, first = _Neighbours(2, edge=False), None
+
+    def marked(kind: int, columns: list[np.ndarray], rows: np.ndarray | slice) -> pa.RecordBatch:
         h1, h2, doc, key, start = (c[rows] for c in columns)
-        yield _batch(kind=np.full(len(rows), kind, np.int32), h1=h1, h2=h2, doc_id=doc, text_key=key, start=start)
+        return _batch(kind=np.full(len(doc), kind, np.int32), h1=h1, h2=h2, doc_id=doc, text_key=key, start=start)
+
+    for columns, last in _sorted_columns(batches):
+        columns, before, after = windows.add(columns, last)
+        yield marked(REPEATED, columns, before | after)
+        if first is None and len(before):
+            first = columns[0][0], columns[1][0]
+            yield marked(EDGE, columns, slice(1))
+        if last and len(before) and (columns[0][-1], columns[1][-1]) != first:
+            yield marked(EDGE, columns, slice(-1, None))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
