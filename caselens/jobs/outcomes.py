@@ -12,7 +12,8 @@ from caselens.functions import is_code, parse_date, read_int, safe_rate, strip_w
 from caselens.jobs import sql as S
 from caselens.jobs.common import raw
 from caselens.jobs.surveillance import named_conditions
-from caselens.operators.epidemiology import cumulative_incidence, observed_and_expected, stratified_odds_ratio
+from caselens.operators.epidemiology import (cumulative_incidence, matched_rates, observed_and_expected,
+                                             stratified_odds_ratio)
 from caselens.operators.itemsets import frequent_sets
 from caselens.plans import preset as P
 from caselens.plans import reports as R
@@ -80,6 +81,21 @@ def vaccine_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
         "years_since_dose", ["month", "grupo_risco"], F.col("classi_fin") == P.COVID_CODE)
 
 
+def matched_vaccination_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ICU and death rates of vaccinated COVID-19 cases beside those of as many unvaccinated ones
+    of the same sex, month of onset, number of comorbidities and five years of age, per age band."""
+    cases = R.covid_cases(case_frame(raw(spark, data_dir), (
+        "classi_fin", "uti", "evolucao", "vacina_cov", "cs_sexo", "dt_sin_pri", "nu_idade_n", "tp_idade", *P.COMORBIDITIES)))
+    strata = {"month": F.trunc("dt_sin_pri", "month"), "n_comorbidades": R.comorbidity_bucket(),
+              "years": F.when(F.col("tp_idade") == "3", F.floor(F.col("nu_idade_n") / 5))}
+    found = matched_rates(cases.withColumns({"grupo_risco": R.risk_group(), **strata}), "grupo_risco",
+                          F.col("vacina_cov"), ["cs_sexo", *strata], {"uti": R.icu(), "letalidade": R.died()})
+    return found.select(
+        "grupo_risco", F.col("pairs").alias("pares"), F.col("unmatched").alias("sem_par"),
+        *(F.col(f"{e}_{side}").alias(f"{e}_{name}") for e in ("uti", "letalidade")
+          for side, name in (("exposed", "vacinados"), ("unexposed", "nao_vacinados"))))
+
+
 def frequent_condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions, ticked or written as free text, that occur together in COVID-19 cases, with ICU
     and death rates of the cases that have them all."""
@@ -172,3 +188,27 @@ SELECT years_since_dose, CAST(sum(a) AS BIGINT) AS cases, CAST(sum(b) AS BIGINT)
        CASE WHEN sum(b * c) > 0 THEN sum(a * d / (a + b + c + d)) / sum(b * c / (a + b + c + d)) END AS odds_ratio
 FROM strata GROUP BY years_since_dose
 """
+
+MATCHED_VACCINATION_COMPARISON_SQL = f"""
+WITH cases AS (
+    SELECT {_BAND} AS grupo_risco, vacina_cov AS v, CAST({S.yes('uti')} AS INTEGER) AS icu,
+           CAST(evolucao IS NOT DISTINCT FROM '2' AS INTEGER) AS died,
+           hash({S.decode('cs_sexo', P.CODE_BOOKS['cs_sexo'])}, date_trunc('month', {S.read_date('dt_sin_pri')}),
+                least({_COUNT}, 3), CASE WHEN {_UNIT} = '3' THEN floor({_AGE} / 5) END) AS alike
+    FROM ({S.hospitalised(("classi_fin", "uti", "evolucao", "vacina_cov", "cs_sexo", "dt_sin_pri", "nu_idade_n",
+                           "tp_idade", *P.COMORBIDITIES))})
+    WHERE classi_fin = '5'
+), weighed AS (
+    SELECT *, count(*) OVER (PARTITION BY grupo_risco, alike, v) AS own,
+           count(*) FILTER (v IN ('1', '2')) OVER (PARTITION BY grupo_risco, alike) - own AS other,
+           least(own, other) / own AS w
+    FROM cases
+)
+SELECT grupo_risco, CAST(round(coalesce(sum(w) FILTER (v = '1'), 0)) AS BIGINT) AS pares,
+       CAST(round(coalesce(sum(1 - w) FILTER (v IN ('1', '2')), 0)) AS BIGINT) AS sem_par,
+       CASE WHEN pares > 0 THEN sum(w * icu) FILTER (v = '1') / pares END AS uti_vacinados,
+       CASE WHEN pares > 0 THEN sum(w * icu) FILTER (v = '2') / pares END AS uti_nao_vacinados,
+       CASE WHEN pares > 0 THEN sum(w * died) FILTER (v = '1') / pares END AS letalidade_vacinados,
+       CASE WHEN pares > 0 THEN sum(w * died) FILTER (v = '2') / pares END AS letalidade_nao_vacinados
+FROM weighed GROUP BY grupo_risco
+"""

@@ -1,5 +1,5 @@
 """Measures of risk over cases: outcomes by day with open cases, rates against those expected
-from the mix of cases, and odds compared within strata.
+from the mix of cases, and odds or rates compared within strata.
 
 All of them count cases per group first, in partial aggregates, and do the rest on the counts.
 """
@@ -63,3 +63,23 @@ def stratified_odds_ratio(rows: DataFrame, exposure: str, strata: Sequence[str],
     return cells.groupBy(exposure).agg(
         F.sum("a").alias("cases"), F.sum("b").alias("controls"),
         safe_rate(F.sum(F.col("a") * F.col("d") / n), F.sum(F.col("b") * F.col("c") / n)).alias("odds_ratio"))
+
+
+def matched_rates(cases: DataFrame, by: str, exposed: Column, strata: Sequence[str],
+                  events: Mapping[str, Column]) -> DataFrame:
+    """Rates of events among exposed cases and as many unexposed ones that agree in ``by`` and
+    all ``strata``. Where one side has more cases than the other, all of them share its places
+    evenly, so the result is the average over every way to pair cases off, without drawing
+    or listing any pairs. Columns: ``by``, pairs, unmatched (cases on either side beyond those),
+    and ``<event>_exposed`` and ``<event>_unexposed`` (NULL without pairs). Cases whose exposure is
+    unknown don't count."""
+    sides = {"exposed": exposed, "unexposed": ~exposed}
+    cells = cases.groupBy(by, *strata).agg(
+        *(F.count_if(side).alias(f"_{s}") for s, side in sides.items()),
+        *(F.count_if(side & hit).alias(f"_{e}_{s}") for e, hit in events.items() for s, side in sides.items()))
+    pairs = F.least("_exposed", "_unexposed")
+    groups = cells.groupBy(by).agg(
+        F.sum(pairs).alias("pairs"), F.sum(F.greatest("_exposed", "_unexposed") - pairs).alias("unmatched"),
+        *(F.sum(F.try_divide(pairs * F.col(f"_{e}_{s}"), F.col(f"_{s}"))).alias(f"_{e}_{s}") for e in events for s in sides))
+    return groups.select(by, "pairs", "unmatched", *(
+        safe_rate(f"_{e}_{s}", "pairs").alias(f"{e}_{s}") for e in events for s in sides))

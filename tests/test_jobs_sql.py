@@ -58,6 +58,7 @@ PAIRS = [
     (outcomes.stay_outcome_curves, outcomes.STAY_OUTCOME_CURVES_SQL),
     (outcomes.severity_excess_by_state, outcomes.SEVERITY_EXCESS_BY_STATE_SQL),
     (outcomes.vaccine_effectiveness, outcomes.VACCINE_EFFECTIVENESS_SQL),
+    (outcomes.matched_vaccination_comparison, outcomes.MATCHED_VACCINATION_COMPARISON_SQL),
     (places.patient_flows_between_regions, places.PATIENT_FLOWS_SQL),
     (places.municipality_name_repair, places.MUNICIPALITY_NAME_REPAIR_SQL),
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caselens.functions import plain_name
 from caselens.jobs import etl, history, outcomes, places, profiles, refresh
+from caselens.operators.epidemiology import matched_rates
 from caselens.operators.itemsets import frequent_sets
 from caselens.operators.names import nearest_names
 from caselens.operators.periods import periods_of
@@ -39,6 +40,18 @@ def test_outcome_curves_count_open_cases_while_they_are_followed(spark, scratch)
                      ("idoso", 2, 4, pytest.approx(1 / 6), pytest.approx(5 / 6 * 2 / 4))]
 
 
+def test_matched_rates_average_over_all_ways_to_pair_cases(spark):
+    rows = [("a", 1, True, True), ("a", 1, False, True), ("a", 1, False, False), ("a", 1, False, False),
+            ("a", None, True, True), ("a", None, True, False), ("a", None, False, None),
+            ("a", 2, True, True), ("a", 3, None, True), ("b", 1, True, True), (None, 1, None, None)]
+    df = spark.createDataFrame(rows, "g string, s int, vaccinated boolean, died boolean")
+    found = matched_rates(df, "g", F.col("vaccinated"), ["s"], {"died": F.col("died")}).collect()
+    # Group a has one pair in stratum 1 and one where the stratum is NULL.
+    assert {r.g: tuple(r)[1:] for r in found} == {
+        "a": (2, 4, pytest.approx((1 + 1 / 2) / 2), pytest.approx((1 / 3 + 0) / 2)), "b": (0, 1, None, None),
+        None: (0, 0, None, None)}
+
+
 def test_sets_are_those_of_counting_every_subset(spark):
     baskets = [list("abc"), list("ab"), list("abcd"), list("bc"), list("a"), [], list("aab"), list("dcba"), list("cd")]
     df = spark.createDataFrame([(b, "a" in b and len(b) > 3) for b in baskets], "items array<string>, big boolean")
