@@ -12,14 +12,19 @@ from caselens.functions import decode, is_code, parse_date, strip_ws, week_start
 from caselens.functions.text import WHITESPACE
 from caselens.jobs.common import CURRENT, MUNICIPALITIES, PRIOR, lowered, raw
 from caselens.operators.aggregates import severity
+from caselens.operators.sketches import add_to_sketches, trailing_distinct
 from caselens.plans import preset as P
 from caselens.plans.cases import hospitalised
 from caselens.plans.reports import SEVERITY
+from caselens.sources.tables import read_table
+from caselens.sources.workspace import new_location
 
 #: Day on which the nowcast looks at the feed, and how many onset weeks it covers.
 AS_OF, WEEKS = date(2024, 12, 29), 52
 #: Weeks before that give a municipality's expected cases, and cases an alert needs at least.
 BASELINE_WEEKS, ALERT_CASES = 8, 5
+#: A health unit that reported within so many weeks is expected to go on reporting.
+REPORTING_WEEKS = 4
 #: Days between onsets that still count as one illness.
 EPISODE_DAYS = 14
 TERM_ENDS = "[,;/+]| e "
@@ -103,3 +108,19 @@ def free_text_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("classi_fin") == P.COVID_CODE)
     named = cases.select("uti", "evolucao", F.explode(named_conditions("morb_desc")).alias("termo"))
     return severity(named, [F.col("termo")], is_code("uti", P.ICU_CODE), is_code("evolucao", P.DEATH_CODE), SEVERITY)
+
+
+def silent_reporting_units(spark: SparkSession, data_dir: str, sketches: str | None = None) -> DataFrame:
+    """Per notifying state and week: about how many health units reported, and how many did in
+    the weeks before but not in this one. Many silent units mean missing notifications rather than
+    fewer cases. ``sketches`` is where an earlier run kept its counts, to add these feeds to."""
+    target = sketches or new_location(spark, "reporting-units")
+    for feed in (PRIOR, CURRENT):
+        df = lowered(spark, data_dir, feed)
+        notified = parse_date("dt_notific", df.schema["dt_notific"].dataType)
+        add_to_sketches(df.select(F.upper(strip_ws("sg_uf_not")).alias("sg_uf_not"), week_start(notified).alias("week_start"),
+                                  F.nullif(strip_ws("co_uni_not"), F.lit("")).alias("unit")),
+                        target, "sg_uf_not", "week_start", "unit")
+    found = trailing_distinct(read_table(spark, target), "sg_uf_not", "week_start", REPORTING_WEEKS)
+    return found.select("sg_uf_not", "week_start", F.col("in_week").alias("reporting_units"),
+                        F.greatest(F.col("in_period") - F.col("in_week"), F.lit(0)).alias("silent_units"))

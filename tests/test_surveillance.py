@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from caselens.jobs import surveillance
+from caselens.operators.sketches import add_to_sketches, trailing_distinct
+from caselens.sources.tables import read_table
 
 COLUMNS = """NU_NOTIFIC HOSPITAL CLASSI_FIN UTI EVOLUCAO DT_SIN_PRI DT_DIGITA DT_NASC CS_SEXO CO_MUN_RES
 MORB_DESC""".split()
@@ -69,7 +71,40 @@ def test_conditions_in_free_text(spark, scratch):
     assert found == {"has": (2, 0.5, 0.5), "tabagismo": (1, 1.0, 1.0), "dpoc": (1, 1.0, 1.0)}
 
 
+def test_units_that_fall_silent(spark, scratch):
+    columns = ["SG_UF_NOT", "DT_NOTIFIC", "CO_UNI_NOT"]
+    report = lambda day, unit, state="PE": dict(zip(columns, (state, day, unit)))
+    write(scratch, "notifications_prior", columns, [report("2024-01-01", "a"), report("07/01/2024", " b"),
+                                                    report("2024-01-03", None), report("2024-01-03", " ")])
+    write(scratch, "notifications", columns, [
+        report("2024-01-08", "b", "pe "), report("2024-01-09", "b"), report("2024-01-22", "c"), report("junk", "d"),
+        report("2024-02-07", "x", None), report("2024-01-29", "x", None)])
+    weeks = [date(2024, 1, 1) + timedelta(7 * n) for n in range(6)]
+    expected = [("PE", weeks[0], 2, 0), ("PE", weeks[1], 1, 1), ("PE", weeks[2], 0, 2), ("PE", weeks[3], 1, 2),
+                ("PE", weeks[4], 0, 2), ("PE", weeks[5], 0, 1), (None, weeks[4], 1, 0), (None, weeks[5], 1, 0)]
+    # Adding the same feeds again changes nothing.
+    for _ in range(2):
+        found = surveillance.silent_reporting_units(spark, scratch, f"{scratch}/sketches")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_merged_sketches_come_close_to_exact_counts(spark, scratch):
+    rows = spark.range(60_000).selectExpr("'g' AS g", "date_add(date'2024-01-01', int(id % 6) * 7) AS week",
+                                          "string(id * 7 % 25000) AS value")
+    for half in (rows.filter("hash(value) % 2 = 0"), rows.filter("hash(value) % 2 <> 0")):
+        add_to_sketches(half, f"{scratch}/sketches", "g", "week", "value")
+    found = {r.week: r for r in trailing_distinct(read_table(spark, f"{scratch}/sketches"), "g", "week", 3).collect()}
+    exact = {}
+    for r in rows.distinct().collect():
+        exact.setdefault(r.week, set()).add(r.value)
+    assert found.keys() == exact.keys()
+    for week, values in exact.items():
+        period = values.union(*(exact.get(week - timedelta(7 * n), ()) for n in (1, 2)))
+        assert found[week].in_week == pytest.approx(len(values), rel=0.05)
+        assert found[week].in_period == pytest.approx(len(period), rel=0.05)
+
+
 @pytest.mark.parametrize("job", ["nowcast_weekly_cases", "municipality_outbreak_alerts", "linked_illness_episodes",
-                                 "free_text_comorbidities"])
+                                 "free_text_comorbidities", "silent_reporting_units"])
 def test_jobs_read_odd_rows(spark, data_root, job):
     getattr(surveillance, job)(spark, f"{data_root}/odd").collect()
