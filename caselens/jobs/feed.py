@@ -9,8 +9,8 @@ from caselens.functions import age_band, cap_bucket, count_true, is_code, normal
 from caselens.jobs import sql as S
 from caselens.jobs.common import lowered
 from caselens.operators import cleaning as C
-from caselens.operators.dedup import deduplicate
 from caselens.plans import preset as P
+from caselens.plans.cases import one_row_per_key
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,8 @@ DEDUPLICATE_COLUMNS = ("hospital", "evolucao", "classi_fin", "dt_digita")
 
 
 def deduplicate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole row per raw key (columns as stored)."""
-    df = lowered(spark, data_dir).select(P.KEY, *DEDUPLICATE_COLUMNS)
-    return deduplicate(df, [P.KEY])
+    """One whole row per raw key, the one typed in last (columns as stored)."""
+    return one_row_per_key(lowered(spark, data_dir), DEDUPLICATE_COLUMNS)
 
 
 def age_band_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from caselens.functions.parse import DMY_DATE_RE, DOUBLE_RE, INT_RE, ISO_DATE_RE
 from caselens.functions.text import WHITESPACE
+from caselens.plans import preset as P
 
 WS = WHITESPACE
 
@@ -52,9 +53,10 @@ def yes(col: str) -> str:
 
 
 def one_row_per_key(columns: Sequence[str], table: str = "notifications", key: str = "nu_notific") -> str:
-    """SELECT of key and columns keeping, per raw key, the first row in ascending
-    order of the columns (NULLs first), as the Spark deduplication does."""
-    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+    """SELECT of key and columns keeping, per raw key, the row typed in last. Rows of one day
+    follow the order of what they say, as in the Spark deduplication."""
+    latest = (read_date("dt_digita"), flag("hospital"), flag("uti"), decode("evolucao", P.CODE_BOOKS["evolucao"]))
+    order = ", ".join([*(f"{e} DESC NULLS LAST" for e in latest), *(f"{c} ASC NULLS FIRST" for c in columns)])
     cols = ", ".join(f"{c} AS {c}" for c in columns)
     return (f"SELECT {key} AS {key}, {cols} FROM {table} "
             f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1")

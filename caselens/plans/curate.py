@@ -5,7 +5,7 @@ Curation runs in a fixed order, because the order changes results:
 1. lowercase names (fail on a collision or a missing required column);
 2. type: dates, integers, doubles;
 3. decode: yes/no flags to booleans, categorical columns tagged, code books to labels;
-4. deduplicate to one row per raw key (before trimming, so ' a9' and 'a9' are two keys);
+4. keep the row typed in last per raw key (before trimming, so ' a9' and 'a9' are two keys);
 5. normalise text: strip Unicode whitespace and lowercase all but categorical columns;
 6. keep hospitalised rows (after deduplication: a key whose kept row is not
    hospitalised leaves the table);
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.operators import cleaning as C
-from caselens.operators.dedup import deduplicate
+from caselens.operators.dedup import deduplicate, default_order
 from caselens.operators.profiling import SparseResult, drop_sparse_columns
 from caselens.plans import preset as P
 from caselens.sources.tables import (
@@ -44,6 +44,7 @@ class CurationSpec:
     """What curation does to a feed; defaults describe the notification form."""
 
     key: str = P.KEY
+    latest_by: tuple[str, ...] = P.LATEST_BY
     flags: tuple[str, ...] = P.FLAGS
     code_books: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: P.CODE_BOOKS)
     date_prefixes: tuple[str, ...] = P.DATE_PREFIXES
@@ -70,7 +71,8 @@ def curate_rows(raw: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
     df = C.typing_plan(df, date_prefixes=spec.date_prefixes, integers=spec.integers, floats=spec.floats,
                        flags=spec.flags, category_prefixes=spec.category_prefixes,
                        code_books=spec.code_books)
-    df = deduplicate(df, [spec.key])
+    latest = [F.col(c).desc_nulls_last() for c in spec.latest_by if c in df.columns]
+    df = deduplicate(df, [spec.key], [*latest, *default_order(df, [spec.key])])
     df = C.normalize_text(df)
     return C.filter_flag(df, spec.keep_flag)
 

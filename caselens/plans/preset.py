@@ -9,6 +9,10 @@ from __future__ import annotations
 
 KEY = "nu_notific"
 
+# Of the rows that share a key, the one typed in last counts. Rows typed in on one day are told
+# apart by what a resent notification corrects.
+LATEST_BY = ("dt_digita", "hospital", "uti", "evolucao")
+
 # The 40 yes/no flag columns of the form, in the order the feed stores them.
 # Code '1' means yes, '2' means no; anything else is unknown.
 FLAGS = (

@@ -31,7 +31,7 @@ def test_report_reads_only_its_columns(spark, data_root):
     plan = plan_text(reports.severity_by_age_band(spark, f"{data_root}/sf0.001"))
     scanned = plan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
     assert sorted(f.split("#")[0] for f in scanned.split(",")) == sorted(
-        ["NU_NOTIFIC", "HOSPITAL", "CLASSI_FIN", "CO_MUN_RES", "NU_IDADE_N", "TP_IDADE", "UTI", "EVOLUCAO"])
+        ["NU_NOTIFIC", "HOSPITAL", "CLASSI_FIN", "CO_MUN_RES", "NU_IDADE_N", "TP_IDADE", "UTI", "EVOLUCAO", "DT_DIGITA"])
 
 
 def test_frequent_municipalities_use_a_scalar_subquery(spark, data_root):
