@@ -14,6 +14,7 @@ from caselens.jobs.common import raw
 from caselens.jobs.surveillance import named_conditions
 from caselens.operators.epidemiology import (cumulative_incidence, matched_rates, observed_and_expected,
                                              stratified_odds_ratio)
+from caselens.operators.intervals import clustered_rates
 from caselens.operators.itemsets import frequent_sets
 from caselens.plans import preset as P
 from caselens.plans import reports as R
@@ -65,6 +66,15 @@ def severity_excess_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("letalidade_ratio").alias("razao_letalidade"))
 
 
+def severity_with_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ICU and death rates of COVID-19 cases per state of residence with 95% confidence intervals
+    that allow for health units whose cases fare alike."""
+    cases = R.covid_cases(case_frame(raw(spark, data_dir), ("classi_fin", "uti", "evolucao", "sg_uf", "co_uni_not")))
+    places = {"sg_uf": R.state_of_residence(), "co_uni_not": strip_ws("co_uni_not")}
+    found = clustered_rates(cases.withColumns(places), "sg_uf", "co_uni_not", {"taxa_uti": R.icu(), "taxa_letalidade": R.died()})
+    return found.withColumnsRenamed({"cases": "total_casos", "clusters": "unidades"})
+
+
 def vaccine_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds that a tested patient has COVID-19 rather than another infection, per full year since
     the last dose and compared with unvaccinated patients of the same month and age band."""

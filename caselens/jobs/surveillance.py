@@ -12,6 +12,7 @@ from caselens.functions import decode, is_code, parse_date, strip_ws, week_start
 from caselens.functions.text import WHITESPACE
 from caselens.jobs.common import CURRENT, MUNICIPALITIES, PRIOR, lowered, raw
 from caselens.operators.aggregates import severity
+from caselens.operators.seasonal import seasonal_levels
 from caselens.operators.sketches import add_to_sketches, trailing_distinct
 from caselens.plans import preset as P
 from caselens.plans.cases import hospitalised
@@ -75,6 +76,30 @@ def municipality_outbreak_alerts(spark: SparkSession, data_dir: str, year: int =
         "co_mun_res", "week_start", "cases", "expected", alert.alias("alert"))
 
 
+def excess_cases_by_week(spark: SparkSession, data_dir: str, first_year: int = P.PRIOR_YEAR,
+                         last_year: int = P.CURRENT_YEAR) -> DataFrame:
+    """Hospitalised cases per state of residence and week of onset beside the level that trend and
+    season suggest, how many lie above it, and whether that is unusual. Covers the whole weeks
+    of both feeds' years, also those without cases."""
+    feeds = []
+    for name in (CURRENT, PRIOR):
+        df = hospitalised(raw(spark, data_dir, name), ("sg_uf", "dt_sin_pri"))
+        onset = parse_date("dt_sin_pri", df.schema["dt_sin_pri"].dataType)
+        feeds.append(df.select(F.nullif(F.upper(strip_ws("sg_uf")), F.lit("")).alias("sg_uf"), week_start(onset).alias("week_start")))
+    first, last = date(first_year, 1, 1), date(last_year, 12, 31)
+    first += timedelta(days=-first.weekday() % 7)
+    last -= timedelta(days=6 + (last.weekday() + 1) % 7)
+    counts = feeds[0].union(feeds[1]).filter(F.col("sg_uf").isNotNull() & F.col("week_start").between(first, last)).groupBy(
+        "sg_uf", "week_start").agg(F.count(F.lit(1)).alias("cases"))
+    weeks = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
+    # A state's counts fit in one row, as there is one per week; from it, weeks without cases are filled in.
+    seen = counts.groupBy("sg_uf").agg(F.map_from_entries(F.collect_list(F.struct("week_start", "cases"))).alias("seen"))
+    complete = seen.select("sg_uf", "seen", F.explode(weeks).alias("week_start")).select(
+        "sg_uf", "week_start", F.coalesce(F.try_element_at("seen", "week_start"), F.lit(0)).alias("cases"))
+    return seasonal_levels(complete, "sg_uf", "week_start", "cases").select(
+        "sg_uf", "week_start", "cases", F.col("level").alias("expected"), (F.col("cases") - F.col("level")).alias("excess"), "unusual")
+
+
 def linked_illness_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications under different numbers with the same birth date, sex and municipality
     and onsets close together. Days are grouped before they are put in order, so repeated
