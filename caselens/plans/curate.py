@@ -12,8 +12,9 @@ Curation runs in a fixed order, because the order changes results:
 7. drop columns over the null threshold unless protected (profiled last, so failed
    parses count as NULL and filtered rows do not count).
 
-Steps 1-6 are one Spark plan with one shuffle (the deduplication). Step 7 needs the
-null profile of that result before the final projection is known, so the load job
+Steps 1-6 are one Spark plan. Its deduplication shuffles a hash of every key, but whole
+rows only where keys may repeat. Step 7 needs the null profile of that result before the
+final projection is known, so the load job
 stages the step-6 result once as a Parquet table in the shared workspace; the profile
 and the final write both read the staged table instead of repeating the shuffle, and
 both therefore see the very same rows.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.operators import cleaning as C
-from caselens.operators.dedup import deduplicate, default_order
+from caselens.operators.dedup import deduplicate, default_order, split_repeated
 from caselens.operators.profiling import SparseResult, drop_sparse_columns
 from caselens.plans import preset as P
 from caselens.sources.tables import (
@@ -62,19 +63,23 @@ class CurationSpec:
 PRESET = CurationSpec()
 
 
+def _typed(df: DataFrame, spec: CurationSpec) -> DataFrame:
+    """Type and decode (dates, integers, doubles, flags, categories, code books) in
+    one projection; the steps touch disjoint columns, so fusing keeps their order."""
+    return C.typing_plan(df, date_prefixes=spec.date_prefixes, integers=spec.integers, floats=spec.floats,
+                         flags=spec.flags, category_prefixes=spec.category_prefixes,
+                         code_books=spec.code_books)
+
+
 def curate_rows(raw: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
     """Steps 1-6: typed, decoded, one row per key, normalised, hospitalised rows."""
     df = C.lowercase_columns(raw)
     C.require_columns(df, spec.required())
-    # Type and decode (dates, integers, doubles, flags, categories, code books) in
-    # one projection; the steps touch disjoint columns, so fusing keeps their order.
-    df = C.typing_plan(df, date_prefixes=spec.date_prefixes, integers=spec.integers, floats=spec.floats,
-                       flags=spec.flags, category_prefixes=spec.category_prefixes,
-                       code_books=spec.code_books)
+    # Rows are wide and few keys repeat: only rows that may share a key are compared.
+    single, repeated = (_typed(part, spec) for part in split_repeated(df, [spec.key]))
     latest = [F.col(c).desc_nulls_last() for c in spec.latest_by if c in df.columns]
-    df = deduplicate(df, [spec.key], [*latest, *default_order(df, [spec.key])])
-    df = C.normalize_text(df)
-    return C.filter_flag(df, spec.keep_flag)
+    df = single.union(deduplicate(repeated, [spec.key], [*latest, *default_order(repeated, [spec.key])]))
+    return C.filter_flag(C.normalize_text(df), spec.keep_flag)
 
 
 def curate(raw: DataFrame, spec: CurationSpec = PRESET) -> SparseResult:

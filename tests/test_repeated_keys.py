@@ -3,6 +3,8 @@
 import pytest
 
 from caselens.jobs import etl, reports
+from caselens.operators import dedup
+from caselens.plans import curate
 from caselens.plans import preset as P
 from caselens.plans.cases import one_row_per_key
 from caselens.plans.curate import curate_rows
@@ -31,3 +33,35 @@ def test_reports_agree_with_those_of_the_stored_table(spark, data_root, size):
     direct = {("consulta_1", *r) for r in map(tuple, reports.severity_by_age_band(spark, folder).collect())} | {
         ("consulta_2", *r) for r in map(tuple, reports.severity_by_comorbidity(spark, folder).collect())}
     assert stored == direct
+
+
+@pytest.mark.parametrize("marks", [dedup.MARKS, 4])
+def test_only_rows_that_may_share_a_key_are_compared(spark, monkeypatch, marks):
+    monkeypatch.setattr(dedup, "MARKS", marks)
+    rows = [(f"k{i}", "x") for i in range(50)] + [("k7", "a"), (None, "b"), (None, "a"), ("", "b")]
+    single, repeated = dedup.split_repeated(spark.createDataFrame(rows, "k string, v string"), ["k"])
+    apart, together = ([tuple(r) for r in part.collect()] for part in (single, repeated))
+    assert sorted(apart + together, key=str) == sorted(rows, key=str)
+    must = {("k7", "x"), ("k7", "a"), (None, "b"), (None, "a")}
+    assert must <= set(together) and (marks == 4 or must == set(together))
+
+
+@pytest.fixture()
+def compared(monkeypatch):
+    """Rows that went on to be compared, and all rows, at each split."""
+    seen = []
+
+    def split(df, keys):
+        single, repeated = dedup.split_repeated(df, keys)
+        seen.append((repeated.count(), df.count()))
+        return single, repeated
+
+    monkeypatch.setattr(curate, "split_repeated", split)
+    return seen
+
+
+def test_curation_compares_only_rows_of_repeated_keys(spark, data_root, compared):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/notifications.parquet")
+    repeated = raw.groupBy("NU_NOTIFIC").count().filter("count > 1").selectExpr("coalesce(sum(count), 0)").first()[0]
+    curate_rows(raw)
+    assert compared == [(repeated, raw.count())]
