@@ -11,6 +11,7 @@ from caselens.jobs.common import CURRENT, MUNICIPALITIES, PRIOR, REVISIONS, lowe
 from caselens.operators import quality as Q
 from caselens.operators.aggregates import group_count, group_rates
 from caselens.operators.cleaning import select_columns
+from caselens.operators.dedup import split_repeated
 from caselens.operators.profiling import null_profile, null_share_by_group, sparse_decisions
 from caselens.plans import preset as P
 
@@ -50,15 +51,17 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw feed: rows, distinct whole rows and the surplus of exact repeats."""
+    """Per raw feed: rows, distinct whole rows and the surplus of exact repeats. Only rows that
+    may repeat are compared as a whole (every column, NULL equal to NULL)."""
     parts = []
     for name in (CURRENT, PRIOR, REVISIONS):
         df = raw(spark, data_dir, name)
-        per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_row.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                                 F.count(F.lit(1)).alias("distinct_rows"))
-                     .select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
-                             (F.col("rows") - F.col("distinct_rows")).alias("surplus")))
+        _, repeated = split_repeated(df, df.columns)
+        per_row = repeated.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+        surplus = per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("surplus"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).crossJoin(surplus)
+                     .select(F.lit(name).alias("table_name"), "rows",
+                             (F.col("rows") - F.col("surplus")).alias("distinct_rows"), "surplus"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from caselens.jobs import etl, reports
+from caselens.jobs import etl, profiles, reports
 from caselens.operators import dedup
 from caselens.plans import curate
 from caselens.plans import preset as P
@@ -56,7 +56,8 @@ def compared(monkeypatch):
         seen.append((repeated.count(), df.count()))
         return single, repeated
 
-    monkeypatch.setattr(curate, "split_repeated", split)
+    for module in (curate, profiles):
+        monkeypatch.setattr(module, "split_repeated", split)
     return seen
 
 
@@ -65,3 +66,13 @@ def test_curation_compares_only_rows_of_repeated_keys(spark, data_root, compared
     repeated = raw.groupBy("NU_NOTIFIC").count().filter("count > 1").selectExpr("coalesce(sum(count), 0)").first()[0]
     curate_rows(raw)
     assert compared == [(repeated, raw.count())]
+
+
+def test_whole_rows_repeat_only_if_every_column_agrees(spark, scratch, compared):
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("d", "e"), (None, None)]
+    for name in ("notifications", "notifications_prior", "notification_revisions"):
+        spark.createDataFrame(rows, "x string, y string").write.parquet(f"{scratch}/{name}.parquet")
+        rows = rows[1:]
+    found = {r[0]: tuple(r)[1:] for r in profiles.exact_duplicate_rows(spark, scratch).collect()}
+    assert found == {"notifications": (6, 5, 1), "notifications_prior": (5, 5, 0), "notification_revisions": (4, 4, 0)}
+    assert all(some < every for some, every in compared) and len(compared) == 3
