@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caselens.functions import normalize
 from caselens.jobs.common import CURRENT, REVISIONS, lowered
 from caselens.jobs.etl import REPORT_COLUMNS, quality_checks, stored_reports
+from caselens.operators.dedup import split_repeated
 from caselens.operators.quality import enforce
 from caselens.operators.revisions import latest_per_key
 from caselens.plans import curate as X
@@ -21,7 +22,7 @@ from caselens.sources.tables import read_table, replace_table
 from caselens.sources.workspace import lasting_location, new_location
 
 #: The reports' columns stay in the published table, however empty they are.
-PUBLISHED = replace(X.PRESET, protected=(*P.PROTECTED, *REPORT_COLUMNS))
+PUBLISHED = replace(X.PRESET, protected=(*P.PROTECTED, *REPORT_COLUMNS), one_row_per_key=True)
 
 
 def notification_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def refresh(feed: DataFrame, snapshots: DataFrame, target: str, quarantine: str)
     usable = F.coalesce(F.col(P.KEY) != "", F.lit(False))
     replace_table(rows.filter(~usable), quarantine)
     ties = [c for c in ("dt_digita", "dt_encerra", *REPORT_COLUMNS, "hospital") if c in rows.columns]
-    latest = latest_per_key(rows.filter(usable), P.KEY, "snapshot_at", ties).drop("snapshot_at")
-    X.load(latest, target, PUBLISHED, lambda curated: enforce(quality_checks(curated)))
+    single, repeated = split_repeated(rows.filter(usable), [P.KEY])
+    latest = single.union(latest_per_key(repeated, P.KEY, "snapshot_at", ties))
+    X.load(latest.drop("snapshot_at"), target, PUBLISHED, lambda curated: enforce(quality_checks(curated)))
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ class CurationSpec:
     keep_flag: str = "hospital"
     null_threshold: float = P.NULL_THRESHOLD
     protected: tuple[str, ...] = P.PROTECTED
+    one_row_per_key: bool = False   # the feed holds each key once already
 
     def required(self) -> list[str]:
         return [self.key, *self.flags, *self.code_books, *self.integers, *self.floats]
@@ -75,10 +76,13 @@ def curate_rows(raw: DataFrame, spec: CurationSpec = PRESET) -> DataFrame:
     """Steps 1-6: typed, decoded, one row per key, normalised, hospitalised rows."""
     df = C.lowercase_columns(raw)
     C.require_columns(df, spec.required())
-    # Rows are wide and few keys repeat: only rows that may share a key are compared.
-    single, repeated = (_typed(part, spec) for part in split_repeated(df, [spec.key]))
-    latest = [F.col(c).desc_nulls_last() for c in spec.latest_by if c in df.columns]
-    df = single.union(deduplicate(repeated, [spec.key], [*latest, *default_order(repeated, [spec.key])]))
+    if spec.one_row_per_key:
+        df = _typed(df, spec)
+    else:
+        # Rows are wide and few keys repeat: only rows that may share a key are compared.
+        single, repeated = (_typed(part, spec) for part in split_repeated(df, [spec.key]))
+        latest = [F.col(c).desc_nulls_last() for c in spec.latest_by if c in df.columns]
+        df = single.union(deduplicate(repeated, [spec.key], [*latest, *default_order(repeated, [spec.key])]))
     return C.filter_flag(C.normalize_text(df), spec.keep_flag)
 
 

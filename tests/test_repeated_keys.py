@@ -2,7 +2,7 @@
 
 import pytest
 
-from caselens.jobs import etl, profiles, reports
+from caselens.jobs import etl, profiles, refresh, reports
 from caselens.operators import dedup
 from caselens.plans import curate
 from caselens.plans import preset as P
@@ -56,7 +56,7 @@ def compared(monkeypatch):
         seen.append((repeated.count(), df.count()))
         return single, repeated
 
-    for module in (curate, profiles):
+    for module in (curate, profiles, refresh):
         monkeypatch.setattr(module, "split_repeated", split)
     return seen
 
@@ -76,3 +76,9 @@ def test_whole_rows_repeat_only_if_every_column_agrees(spark, scratch, compared)
     found = {r[0]: tuple(r)[1:] for r in profiles.exact_duplicate_rows(spark, scratch).collect()}
     assert found == {"notifications": (6, 5, 1), "notifications_prior": (5, 5, 0), "notification_revisions": (4, 4, 0)}
     assert all(some < every for some, every in compared) and len(compared) == 3
+
+
+def test_a_refresh_compares_only_rows_of_repeated_numbers(spark, scratch, data_root, compared):
+    feed, snapshots = (refresh.lowered(spark, f"{data_root}/sf0.001", n) for n in (refresh.CURRENT, refresh.REVISIONS))
+    refresh.refresh(feed, snapshots, f"{scratch}/table", f"{scratch}/quarantine")
+    assert len(compared) == 1 and compared[0][0] < compared[0][1] / 2
