@@ -152,13 +152,10 @@ def quarantine_bad_rows(stream: DataFrame, accepted: str, quarantined: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         key, notified = (F.col(names[c]) for c in (P.KEY, "dt_notific"))
         tagged = batch.withColumn(reason, bad_row_reason(key, notified, types["dt_notific"]))
-        tagged = tagged.persist()
-        try:
-            ok_log.write(tagged.filter(F.col(reason).isNull()).drop(reason), batch_id)
-            bad_log.write(tagged.filter(F.col(reason).isNotNull()).select(
-                key.alias(P.KEY), notified.alias("dt_notific"), F.col(reason).alias("reason")), batch_id)
-        finally:
-            tagged.unpersist()
+        # The files are read once for each log: decoded rows take many times their size to keep.
+        ok_log.write(tagged.filter(F.col(reason).isNull()).drop(reason), batch_id)
+        bad_log.write(tagged.filter(F.col(reason).isNotNull()).select(
+            key.alias(P.KEY), notified.alias("dt_notific"), F.col(reason).alias("reason")), batch_id)
 
     query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())

@@ -148,3 +148,17 @@ def test_a_stream_goes_on_over_its_segments(spark, scratch, data_root, monkeypat
     whole = ST.file_stream(spark, f"{scratch}/incoming", schema)
     expected = ST.upsert_revisions(whole, ST.StreamPaths(f"{scratch}/ck2", f"{scratch}/out2"))
     assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
+
+
+def test_quarantine_keeps_no_decoded_rows(spark, scratch, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or df)
+    rows = spark.createDataFrame([("1", "2024-01-02"), (" ", "2024-01-02"), ("2", "junk")],
+                                 "NU_NOTIFIC string, DT_NOTIFIC string")
+    rows.write.parquet(f"{scratch}/in")
+    ST.quarantine_bad_rows(ST.file_stream(spark, f"{scratch}/in", rows.schema), f"{scratch}/ok", f"{scratch}/bad",
+                           f"{scratch}/progress")
+    assert {tuple(r) for r in ST.read_quarantine(spark, f"{scratch}/bad").collect()} == {
+        (" ", "2024-01-02", "key"), ("2", "junk", "date")}
+    assert not kept
