@@ -34,7 +34,7 @@ from caselens.operators.dedup import deduplicate, default_order, split_repeated
 from caselens.operators.profiling import SparseResult, drop_sparse_columns
 from caselens.plans import preset as P
 from caselens.sources.tables import (
-    built_from, load_audit, read_table, record_source, remove_own, replace_table, source_fingerprint)
+    built_from, load_audit, read_table, record_source, remove_own, replace_table, source_fingerprint, write_version)
 from caselens.sources.workspace import new_location
 
 log = logging.getLogger(__name__)
@@ -168,7 +168,9 @@ def load_years(feeds: Mapping[int, DataFrame], target: str, spec: CurationSpec =
         union = parts[0]
         for part in parts[1:]:
             union = union.unionByName(part, allowMissingColumns=True)
-        replace_table(union, target, partition_by=["feed_year"])
+        # Each year goes to its own folder. One partitioned write would sort every task's whole rows by year.
+        write_version({f"feed_year={int(year)}": union.filter(F.col("feed_year") == int(year)).drop("feed_year")
+                       for year in staged}, target)
     finally:
         for _, path in staged.values():
             remove_own(spark, path)

@@ -83,7 +83,7 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, target))
 
 
-def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> str:
+def replace_table(df: DataFrame, target: str) -> str:
     """Write ``df`` as the new current version of the table at ``target``.
 
     The write goes to a fresh version folder; the commit marker is created only after
@@ -95,11 +95,8 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     version = _new_version()
     base = target.rstrip("/")
     data = f"{base}/{VERSIONS}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(data)
+        df.write.mode("errorifexists").parquet(data)
     except Exception:
         fs, p = _hadoop(spark, data)
         if fs.exists(p):
@@ -112,11 +109,17 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
 
 def write_version(parts: Mapping[str, DataFrame], target: str) -> str:
     """Write several frames as one new version of the table at ``target``, each in a folder of
-    its own. They become visible together, with the commit marker."""
+    its own. They become visible together, with the commit marker. If a write fails, what this
+    call wrote is removed and the error is raised."""
     spark = next(iter(parts.values())).sparkSession
     base, version = target.rstrip("/"), _new_version()
-    for name, df in parts.items():
-        df.write.parquet(f"{base}/{VERSIONS}/{version}/{name}")
+    data = f"{base}/{VERSIONS}/{version}"
+    try:
+        for name, df in parts.items():
+            df.write.parquet(f"{data}/{name}")
+    except Exception:
+        remove_own(spark, data)
+        raise
     fs, marker = _hadoop(spark, f"{base}/{COMMITS}/{version}")
     fs.create(marker, False).close()
     return version

@@ -1,8 +1,11 @@
+import os
+
 import pytest
 
 from caselens.plans import curate as X
 from caselens.sources.tables import (
-    VERSIONS, TableNotFoundError, committed_versions, load_audit, read_table, replace_table, sql_over_table)
+    VERSIONS, TableNotFoundError, committed_versions, load_audit, read_table, replace_table, sql_over_table,
+    write_version)
 
 
 def test_replace_never_accumulates(spark, scratch):
@@ -36,10 +39,34 @@ def test_failed_write_keeps_previous_table(spark, scratch):
     assert read_table(spark, target).count() == 3
 
 
+def test_failed_write_of_several_parts_leaves_none(spark, scratch):
+    target = f"{scratch}/t"
+    with pytest.raises(Exception):
+        write_version({"good": spark.range(3), "bad": spark.range(3).selectExpr("raise_error('boom') AS x")}, target)
+    assert os.listdir(f"{target}/{VERSIONS}") == [] and committed_versions(spark, target) == []
+
+
+def test_each_year_is_written_from_its_own_rows(spark, scratch, data_root, monkeypatch):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/notifications.parquet")
+    read = {}
+
+    def write(parts, target):
+        read.update({name: df.inputFiles() for name, df in parts.items()})
+        return write_version(parts, target)
+
+    monkeypatch.setattr(X, "write_version", write)
+    # The earlier year lacks a column and holds no hospitalised rows in one case.
+    for year, earlier in ((2022, feed.drop("OBSERVA")), (2023, feed.filter("HOSPITAL = '2'"))):
+        found = dict(map(tuple, X.load_years({year: earlier, 2024: feed}, f"{scratch}/years").collect()))
+        assert found[2024] > 0 and found.get(year, 0) == (found[2024] if year == 2022 else 0)
+        assert all(f"curated-stage-{y}-" in f for y in (year, 2024) for f in read[f"feed_year={y}"])
+    stored = read_table(spark, f"{scratch}/years")
+    assert stored.columns[-1] == "feed_year" and dict(stored.dtypes)["feed_year"] == "int"
+
+
 def test_load_audit_counts_rows_columns_files(spark, scratch):
     spark.range(0, 100, 1, 4).selectExpr("id", "id * 2 AS y").write.parquet(f"{scratch}/a")
     a = load_audit(spark, f"{scratch}/a").first()
-    import os
     size = sum(os.path.getsize(os.path.join(f"{scratch}/a", f)) for f in os.listdir(f"{scratch}/a")
                if f.endswith(".parquet"))
     assert (a.rows, a.columns, a.bytes) == (100, 2, size)
